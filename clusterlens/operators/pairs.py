@@ -12,7 +12,7 @@ Every pair statistic used here factors over the key:
   contributes a row count ``w_k`` and the other its per-key sum ``S_k`` and
   count ``C_k``;
 * Pearson's correlation needs pair counts, means and centred co-moments, and
-  within one key every left row meets every right row, so
+  within one key every left row meets every right row, so around any centre
   ``sum (x - mx)(y - my) = e_k (x̄_k - mx) * u_k (ȳ_k - my)``, and the squared
   terms follow from each side's per-key mean and sum of squared deviations.
 
@@ -25,8 +25,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from clusterlens.functions import pearson_from_sums
 
@@ -68,7 +71,11 @@ class PairSeries:
     right: str
 
 
+_STATS = ("n", "m", "q", "lo", "hi")
+
+
 def _moments(df: DataFrame, key: list[str], cols: dict[str, str], prefix: str) -> DataFrame:
+    """Per key and series: count, mean, sum of squared deviations, min and max of the values."""
     aggs = []
     for tag, c in cols.items():
         aggs += [
@@ -81,6 +88,109 @@ def _moments(df: DataFrame, key: list[str], cols: dict[str, str], prefix: str) -
     return df.groupBy(*key).agg(*aggs)
 
 
+_MERGED = ("N", "MX", "MY", "CXX", "CYY", "CXY", "XLO", "XHI", "YLO", "YHI")
+
+
+def _merged_schema(names: list[str]) -> StructType:
+    fields = []
+    for t in names:
+        fields.append(StructField(f"N_{t}", LongType()))
+        fields += [StructField(f"{m}_{t}", DoubleType()) for m in _MERGED[1:]]
+    return StructType(fields)
+
+
+def _merge(acc: dict, t: str, n, mx, my, cxx, cyy, cxy, xlo, xhi, ylo, yhi) -> None:
+    """Merge one group's pair moments into ``acc`` (Chan et al.'s parallel update)."""
+    if n == 0:
+        return
+    a = acc[t]
+    if a["N"] == 0:
+        a.update(N=n, MX=mx, MY=my, CXX=cxx, CYY=cyy, CXY=cxy, XLO=xlo, XHI=xhi, YLO=ylo, YHI=yhi)
+        return
+    total = a["N"] + n
+    dx, dy = mx - a["MX"], my - a["MY"]
+    f = a["N"] * n / total
+    a["CXX"] += cxx + dx * dx * f
+    a["CYY"] += cyy + dy * dy * f
+    a["CXY"] += cxy + dx * dy * f
+    a["MX"] += dx * n / total
+    a["MY"] += dy * n / total
+    a["N"] = total
+    a["XLO"], a["XHI"] = min(a["XLO"], xlo), max(a["XHI"], xhi)
+    a["YLO"], a["YHI"] = min(a["YLO"], ylo), max(a["YHI"], yhi)
+
+
+def _empty(names: list[str]) -> dict:
+    return {t: dict(N=0, MX=0.0, MY=0.0, CXX=0.0, CYY=0.0, CXY=0.0, XLO=None, XHI=None, YLO=None, YHI=None) for t in names}
+
+
+def _row(acc: dict, names: list[str]) -> pd.DataFrame:
+    row = {}
+    for t in names:
+        a = acc[t]
+        for m in _MERGED:
+            v = a[m]
+            row[f"{m}_{t}"] = [v if (m == "N" or a["N"] > 0) else None]
+    return pd.DataFrame(row)
+
+
+def _partition_moments(names: list[str]):
+    """Per partition of the per-key table: the pooled pair moments of its keys.
+
+    Within a batch the moments are computed in two vectorised passes around
+    the batch's own means; batches and partitions are then merged with the
+    parallel update, which keeps the result exact up to rounding without a
+    second pass over the data.
+    """
+
+    def run(batches):
+        acc = _empty(names)
+        for pdf in batches:
+            for t in names:
+                rn = pdf[f"rn_{t}"].to_numpy(dtype=np.int64)
+                keep = rn > 0
+                if not keep.any():
+                    continue
+                rn = rn[keep]
+                ln = pdf[f"ln_{t}"].to_numpy(dtype=np.int64)[keep]
+                lm = pdf[f"lm_{t}"].to_numpy(dtype=np.float64)[keep]
+                lq = pdf[f"lq_{t}"].to_numpy(dtype=np.float64)[keep]
+                rm = pdf[f"rm_{t}"].to_numpy(dtype=np.float64)[keep]
+                rq = pdf[f"rq_{t}"].to_numpy(dtype=np.float64)[keep]
+                w = ln * rn
+                n = int(w.sum())
+                mx = float((w * lm).sum() / n)
+                my = float((w * rm).sum() / n)
+                dx, dy = lm - mx, rm - my
+                cxx = float((rn * (lq + ln * dx * dx)).sum())
+                cyy = float((ln * (rq + rn * dy * dy)).sum())
+                cxy = float((w * dx * dy).sum())
+                xlo = float(pdf[f"llo_{t}"].to_numpy(dtype=np.float64)[keep].min())
+                xhi = float(pdf[f"lhi_{t}"].to_numpy(dtype=np.float64)[keep].max())
+                ylo = float(pdf[f"rlo_{t}"].to_numpy(dtype=np.float64)[keep].min())
+                yhi = float(pdf[f"rhi_{t}"].to_numpy(dtype=np.float64)[keep].max())
+                _merge(acc, t, n, mx, my, cxx, cyy, cxy, xlo, xhi, ylo, yhi)
+        yield _row(acc, names)
+
+    return run
+
+
+def _final_moments(names: list[str]):
+    """Merge the per-partition moments, at most one row per partition, into one row."""
+
+    def run(batches):
+        acc = _empty(names)
+        for pdf in batches:
+            for _, r in pdf.iterrows():
+                for t in names:
+                    n = int(r[f"N_{t}"])
+                    if n > 0:
+                        _merge(acc, t, n, *[float(r[f"{m}_{t}"]) for m in _MERGED[1:]])
+        yield _row(acc, names)
+
+    return run
+
+
 def paired_correlations(
     left: DataFrame,
     right: DataFrame,
@@ -93,54 +203,29 @@ def paired_correlations(
 
     One row per series: its name, the correlation and the number of pairs in
     which both values are non-null. Null for fewer than two pairs or when a
-    side is constant over the pairs.
+    side is constant over the pairs (checked exactly with min and max).
 
     The left rows are used as given: filter them first when the pairing
     should only see some of them. Within a series the left value is expected
     to be non-null on every left row (the callers filter on it).
+
+    Plan: one partial aggregation per side keyed by ``key``, one join of the
+    per-key rows, then a single pass that merges pair moments per partition
+    (pandas over Arrow batches) and a final merge of at most one row per
+    partition. No pair is built and no table is scanned twice.
     """
+    names = [s.name for s in series]
     lm = _moments(left, key, {s.name: s.left for s in series}, "l")
     rm = _moments(right, key, {s.name: s.right for s in series}, "r")
-    keyed = lm.join(rm, key, "inner")
-
-    # First pass: pair counts, pooled means and exact range checks per series.
-    first = []
-    for s in series:
-        t = s.name
-        w = F.col(f"ln_{t}") * F.col(f"rn_{t}")
-        has = F.col(f"rn_{t}") > 0
-        first += [
-            F.sum(w).alias(f"N_{t}"),
-            F.try_divide(F.sum(w * F.col(f"lm_{t}")), F.sum(w).cast("double")).alias(f"MX_{t}"),
-            F.try_divide(F.sum(w * F.col(f"rm_{t}")), F.sum(w).cast("double")).alias(f"MY_{t}"),
-            (
-                (F.min(F.when(has, F.col(f"llo_{t}"))) < F.max(F.when(has, F.col(f"lhi_{t}"))))
-                & (F.min(F.col(f"rlo_{t}")) < F.max(F.col(f"rhi_{t}")))
-            ).alias(f"V_{t}"),
-        ]
-    totals = keyed.agg(*first)
-
-    # Second pass: centred co-moments around the pooled means. The totals are
-    # one row, so broadcasting them is bounded whatever the data size.
-    centred = keyed.crossJoin(F.broadcast(totals))
-    second = []
-    for s in series:
-        t = s.name
-        ln, rn = F.col(f"ln_{t}"), F.col(f"rn_{t}")
-        dx = F.col(f"lm_{t}") - F.col(f"MX_{t}")
-        dy = F.col(f"rm_{t}") - F.col(f"MY_{t}")
-        has = rn > 0
-        second += [
-            F.sum(F.when(has, rn * (F.col(f"lq_{t}") + ln * dx * dx))).alias(f"CXX_{t}"),
-            F.sum(F.when(has, ln * (F.col(f"rq_{t}") + rn * dy * dy))).alias(f"CYY_{t}"),
-            F.sum(F.when(has, ln * rn * dx * dy)).alias(f"CXY_{t}"),
-        ]
-    moments = centred.agg(*second).crossJoin(totals)
+    keyed = lm.join(rm, key, "inner").drop(*key)
+    schema = _merged_schema(names)
+    partial = keyed.mapInPandas(_partition_moments(names), schema)
+    merged = partial.repartition(1).mapInPandas(_final_moments(names), schema)
 
     rows = []
-    for s in series:
-        t = s.name
+    for t in names:
         n = F.coalesce(F.col(f"N_{t}"), F.lit(0).cast("bigint"))
-        r = pearson_from_sums(F.col(f"CXY_{t}"), F.col(f"CXX_{t}"), F.col(f"CYY_{t}"), n, F.col(f"V_{t}"))
+        varying = (F.col(f"XLO_{t}") < F.col(f"XHI_{t}")) & (F.col(f"YLO_{t}") < F.col(f"YHI_{t}"))
+        r = pearson_from_sums(F.col(f"CXY_{t}"), F.col(f"CXX_{t}"), F.col(f"CYY_{t}"), n, varying)
         rows.append(F.struct(F.lit(t).alias(name_col), r.alias("correlation"), n.alias(count_col)))
-    return moments.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    return merged.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
