@@ -70,8 +70,10 @@ def read_trace_csv(
     Width is checked twice. When the table is opened, the first line must
     have the schema's number of fields (one small read). When rows are read,
     any line with another number of fields fails the job: the scan requests
-    Spark's corrupt-record column, which also turns off CSV column pruning
-    for that scan, so every field of every line is tokenized.
+    Spark's corrupt-record column with CSV column pruning turned off for this
+    scan, so every line is tokenized in full and a short or long line is
+    caught whichever columns the query uses. Tokenizing dominates the cost
+    of a CSV scan anyway, so this costs little.
 
     A numeric field whose text does not parse becomes null, or fails the job
     when ``strict`` is set. Text fields keep their exact characters.
@@ -85,6 +87,7 @@ def read_trace_csv(
     raw = (
         spark.read.option("header", "false")
         .option("mode", "PERMISSIVE")
+        .option("columnPruning", "false")
         .option("columnNameOfCorruptRecord", _CORRUPT)
         .schema(_text_schema(width, corrupt=True))
         .csv(path)
