@@ -92,12 +92,17 @@ def read_trace_csv(
         .schema(_text_schema(width, corrupt=True))
         .csv(path)
     )
-    guarded = raw.where(
-        F.when(
-            raw[_CORRUPT].isNotNull(),
-            F.raise_error(F.concat(F.lit(f"{table}: line with other than {width} fields: "), raw[_CORRUPT])),
-        ).isNull()
+    # The message also names the line's first field, so that even a bare
+    # count() scans a data column next to the corrupt-record column, which
+    # Spark requires of such scans.
+    message = F.concat_ws(
+        "",
+        F.lit(f"{table}: line with other than {width} fields (first field "),
+        F.coalesce(raw["_c0"], F.lit("")),
+        F.lit("): "),
+        raw[_CORRUPT],
     )
+    guarded = raw.where(F.when(raw[_CORRUPT].isNotNull(), F.raise_error(message)).isNull())
     return guarded.select(
         *[_parse(guarded[f"_c{i}"], f.dataType, f.name, strict) for i, f in enumerate(schema.fields)]
     )
