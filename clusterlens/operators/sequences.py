@@ -1,10 +1,20 @@
 """Per-machine event sequences: numbering, pairing and outages.
 
-A machine's events are ordered by ``(timestamp, event_type)`` inside a window
-partitioned by ``machine_id``. Spark sorts each window partition with its
-external sorter, which spills to disk, so a machine with many events costs
-sort time, not memory. All quantities below come from one window pass
-(``row_number`` and ``lead``) followed by a partial aggregate.
+A machine's events are ordered by ``(timestamp, event_type)``. Numbering them
+with one window partitioned by machine would sort every event of a machine
+inside one task, so a machine holding a large share of the rows would stall
+the job. Instead the order is computed in two levels:
+
+1. events are cut into time buckets (one hour by default) and numbered,
+   with their successor, inside a window partitioned by (machine, bucket);
+2. a small table of per-(machine, bucket) counts and first events, at most
+   one row per machine and hour of trace, gives each bucket its offset
+   (the events in earlier buckets) and the first event of the next bucket,
+   which is the successor of a bucket's last event.
+
+A machine's events thus spread over as many tasks as it has busy hours, and
+the global numbering is exact. Ties on ``(timestamp, event_type)`` fall in one
+bucket and may be numbered in any order, which no result here depends on.
 
 Two pairings are offered:
 
@@ -25,9 +35,60 @@ from clusterlens.schemas import MACHINE_ADD, MACHINE_REMOVE, TRACE_WINDOW_MICROS
 
 _ORDER = ("timestamp", "event_type")
 
+# Width of the time buckets that spread one machine's events over tasks: one hour.
+SEQUENCE_BUCKET_MICROS = 3_600_000_000
 
-def _machine_window(key: str = "machine_id"):
-    return Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in _ORDER])
+
+def sequenced(
+    events: DataFrame, key: str = "machine_id", bucket_width: int = SEQUENCE_BUCKET_MICROS
+) -> DataFrame:
+    """Events with their place in their key's ``(timestamp, event_type)`` order.
+
+    Adds ``rn`` (1..n), ``n`` (events of the key), ``next_timestamp`` and
+    ``next_event_type`` (of the following event, null for the last). Rows
+    with a null timestamp are dropped; a null key is one key of its own.
+    """
+    cols = events.columns
+    timed = events.where(F.col("timestamp").isNotNull()).select(
+        *cols,
+        F.col(key).isNull().alias("_kn"),
+        F.coalesce(F.col(key), F.lit(0).cast(events.schema[key].dataType)).alias("_kv"),
+        F.call_function("div", F.col("timestamp"), F.lit(bucket_width)).alias("_b"),
+    )
+    order = [F.col(c).asc_nulls_first() for c in _ORDER]
+    local_w = Window.partitionBy("_kn", "_kv", "_b").orderBy(*order)
+    local = timed.select(
+        *cols,
+        "_kn",
+        "_kv",
+        "_b",
+        F.row_number().over(local_w).alias("_lr"),
+        F.lead("timestamp").over(local_w).alias("_lt"),
+        F.lead("event_type").over(local_w).alias("_le"),
+    )
+    first = F.struct(F.col("timestamp").alias("t"), F.col("event_type").alias("e"))
+    buckets = timed.groupBy("_kn", "_kv", "_b").agg(F.count(F.lit(1)).alias("_c"), F.min(first).alias("_f"))
+    bucket_w = Window.partitionBy("_kn", "_kv").orderBy("_b")
+    offsets = buckets.select(
+        "_kn",
+        "_kv",
+        "_b",
+        "_c",
+        F.coalesce(
+            F.sum("_c").over(bucket_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("bigint")
+        ).alias("_off"),
+        F.sum("_c").over(Window.partitionBy("_kn", "_kv")).alias("n"),
+        F.lead("_f").over(bucket_w).alias("_nf"),
+    )
+    joined = local.join(offsets, ["_kn", "_kv", "_b"], "inner")
+    last = F.col("_lr") == F.col("_c")
+    return joined.select(
+        *cols,
+        (F.col("_off") + F.col("_lr")).alias("rn"),
+        "n",
+        F.when(last, F.col("_nf.t")).otherwise(F.col("_lt")).alias("next_timestamp"),
+        F.when(last, F.col("_nf.e")).otherwise(F.col("_le")).alias("next_event_type"),
+    )
 
 
 def numbered_events(machine_events: DataFrame, key: str = "machine_id") -> DataFrame:
@@ -36,14 +97,7 @@ def numbered_events(machine_events: DataFrame, key: str = "machine_id") -> DataF
     Rows with a null timestamp are dropped first; a null ``machine_id`` is one
     machine. Repeated rows are separate rows.
     """
-    w = _machine_window(key)
-    timed = machine_events.where(F.col("timestamp").isNotNull())
-    return timed.select(
-        *machine_events.columns,
-        F.row_number().over(w).alias("rn"),
-        F.lead("timestamp").over(w).alias("next_timestamp"),
-        F.count(F.lit(1)).over(Window.partitionBy(key)).alias("n"),
-    )
+    return sequenced(machine_events, key).drop("next_event_type")
 
 
 def skip_first_event(machine_events: DataFrame) -> DataFrame:
@@ -102,13 +156,12 @@ def machine_outages(machine_events: DataFrame, window: int = TRACE_WINDOW_MICROS
     events = exclude_event_type(machine_events).where(
         F.col("timestamp").isNotNull() & F.col("machine_id").isNotNull()
     )
-    w = _machine_window()
-    seq = events.select(
+    seq = sequenced(events.select("machine_id", "timestamp", "event_type")).select(
         "machine_id",
         "timestamp",
         "event_type",
-        F.lead("event_type").over(w).alias("next_type"),
-        F.lead("timestamp").over(w).alias("next_timestamp"),
+        F.col("next_event_type").alias("next_type"),
+        "next_timestamp",
     )
     outages = seq.where((F.col("event_type") == MACHINE_REMOVE) & (F.col("next_type") == MACHINE_ADD))
     remove = _clamp(F.col("timestamp"), 0, window)
