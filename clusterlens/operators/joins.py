@@ -66,6 +66,52 @@ def join_task_usage(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     return events.join(usage, ["job_id", "task_index"], "inner")
 
 
+# Width of the time buckets that bound the interval join: one hour.
+INTERVAL_BUCKET_MICROS = 3_600_000_000
+
+# Windows spanning more buckets than this are matched by the task key alone.
+MAX_BUCKETS_PER_WINDOW = 48
+
+# Bucket under which the long windows are listed; no time falls in it.
+_LONG = -(2**63)
+
+
+def interval_join(
+    points: DataFrame,
+    windows: DataFrame,
+    key: list[str],
+    point: str = "timestamp",
+    start: str = "start_time",
+    end: str = "end_time",
+    bucket_width: int = INTERVAL_BUCKET_MICROS,
+    max_span: int = MAX_BUCKETS_PER_WINDOW,
+) -> DataFrame:
+    """Pairs of a point row and a window row with equal ``key`` and ``start <= point <= end``.
+
+    Times compare as numbers. An equi-join on the key alone would compare
+    every point of a key with every window of that key, so a long-running
+    task with many evictions would multiply. Instead each window is listed
+    under every time bucket it overlaps (usually one), and each point under
+    its own bucket, and the join is keyed by ``(key, bucket)``. Windows that
+    span more than ``max_span`` buckets are rare; they are listed under one
+    extra bucket that every point also joins, so they meet all points of
+    their key. Each pair is found exactly once, and both tables are scanned
+    once. The two inputs must share no column names other than ``key``.
+    """
+    width = F.lit(bucket_width)
+    long_bucket = F.lit(_LONG).cast("bigint")
+    p = points.withColumn(
+        "_b", F.explode(F.array(F.call_function("div", F.col(point), width), long_bucket))
+    )
+    sb = F.call_function("div", F.col(start), width)
+    eb = F.call_function("div", F.col(end), width)
+    buckets = F.when(eb - sb < F.lit(max_span), F.sequence(sb, eb)).otherwise(F.array(long_bucket))
+    w = windows.where(F.col(start) <= F.col(end)).withColumn("_b", F.explode(buckets))
+    inside = (F.col(start) <= F.col(point)) & (F.col(point) <= F.col(end))
+    cols = [*key, *[c for c in points.columns if c not in key], *[c for c in windows.columns if c not in key]]
+    return p.join(w, [*key, "_b"], "inner").where(inside).select(*cols)
+
+
 def join_event_interval(
     events: DataFrame,
     usage: DataFrame,
@@ -74,18 +120,18 @@ def join_event_interval(
     """Match each event to the same task's usage windows that contain its time.
 
     The condition is ``start_time <= timestamp <= end_time``, closed at both
-    ends, so an event on an edge shared by two windows matches both. With
-    ``time_as_text`` the three times compare as their decimal text, character
-    by character, which is how an untyped CSV reading compares them.
-
-    Spark plans this as an equi-join on the task key with the time range as a
-    residual condition; each task's events meet only that task's windows.
+    ends, so an event on an edge shared by two windows matches both. Numeric
+    times go through the bucketed ``interval_join``. With ``time_as_text``
+    the three times compare as their decimal text, character by character,
+    as an untyped reading of the raw files compares them; text order has no
+    buckets, so that form is an equi-join on the task key with the range as a
+    residual condition.
     """
     ev = events.select("job_id", "task_index", "timestamp")
     us = usage.select("job_id", "task_index", "start_time", "end_time", *PEAK_COLUMNS)
-    t, s, e = F.col("timestamp"), F.col("start_time"), F.col("end_time")
-    if time_as_text:
-        t, s, e = t.cast("string"), s.cast("string"), e.cast("string")
+    if not time_as_text:
+        return interval_join(ev, us, ["job_id", "task_index"])
+    t, s, e = (F.col(c).cast("string") for c in ("timestamp", "start_time", "end_time"))
     cond = [ev.job_id == us.job_id, ev.task_index == us.task_index, s <= t, t <= e]
     joined = ev.join(us, cond, "inner")
     return joined.select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clusterlens.functions import integer_ratio, pearson_pairs, safe_ratio
 from clusterlens.operators.filters import PEAK_COLUMNS, REQUEST_COLUMNS, filter_event_type, with_all_requests
-from clusterlens.operators.joins import join_event_interval
+from clusterlens.operators.joins import interval_join
 from clusterlens.operators.pairs import PairSeries, paired_correlations, paired_means
 from clusterlens.plans.jobs import latest_task_attributes
 from clusterlens.schemas import EVICT
@@ -62,11 +62,12 @@ def _peak_matches(task_events: DataFrame, task_usage: DataFrame, time_as_text: b
         .agg(F.count(F.lit(1)).alias("_w"))
     )
     usage = task_usage.select(*TASK, "start_time", "end_time", *PEAK_COLUMNS)
-    t, s, e = evictions.timestamp, usage.start_time, usage.end_time
     if time_as_text:
-        t, s, e = t.cast("string"), s.cast("string"), e.cast("string")
-    cond = [evictions.job_id == usage.job_id, evictions.task_index == usage.task_index, s <= t, t <= e]
-    matched = evictions.join(usage, cond, "inner").select(evictions._w, *[usage[c] for c in PEAK_COLUMNS])
+        t, s, e = evictions.timestamp.cast("string"), usage.start_time.cast("string"), usage.end_time.cast("string")
+        cond = [evictions.job_id == usage.job_id, evictions.task_index == usage.task_index, s <= t, t <= e]
+        matched = evictions.join(usage, cond, "inner").select(evictions._w, *[usage[c] for c in PEAK_COLUMNS])
+    else:
+        matched = interval_join(evictions, usage, TASK).select("_w", *PEAK_COLUMNS)
     means = task_usage.agg(*[F.avg(c).alias(f"_mean_{c}") for c in PEAK_COLUMNS])
     return matched.crossJoin(F.broadcast(means))
 

@@ -73,3 +73,24 @@ def test_downtime_pairing_ignores_row_order(spark, events, seed):
         ts = sorted((t, e) for t, mm, e in events if mm == m)
         total = sum(ts[i + 1][0] - ts[i][0] for i in range(1, len(ts) - 1, 2))
         assert (m, len(ts), total, total // 1000) in a
+
+
+POINTS = st.lists(st.tuples(st.integers(0, 2), st.integers(-10, 400)), min_size=0, max_size=20)
+WINDOWS = st.lists(
+    st.tuples(st.integers(0, 2), st.integers(-10, 400), st.integers(0, 300), st.integers(0, 9)), min_size=0, max_size=20
+)
+
+
+@SETTINGS
+@given(points=POINTS, windows=WINDOWS)
+def test_bucketed_interval_join_finds_every_pair_once(spark, points, windows):
+    from clusterlens.operators.joins import interval_join
+
+    pf = spark.createDataFrame(points, "k int, timestamp bigint")
+    rows = [(k, s, s + length, tag) for k, s, length, tag in windows]
+    wf = spark.createDataFrame(rows, "k int, start_time bigint, end_time bigint, tag int")
+    got = sorted(tuple(r) for r in interval_join(pf, wf, ["k"], bucket_width=16, max_span=4).collect())
+    want = sorted(
+        (k, t, s, e, tag) for k, t in points for k2, s, e, tag in rows if k == k2 and s <= t <= e
+    )
+    assert got == want
