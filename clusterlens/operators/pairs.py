@@ -23,16 +23,23 @@ carries one row per key and partition, and a hot key costs nothing extra.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from clusterlens.functions import pearson_from_sums
 
+# The per-partition merge below runs in Python workers. Shipping this module's
+# functions by value means executors need numpy and pandas but no copy of
+# this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def paired_means(
     left: DataFrame,
