@@ -132,6 +132,22 @@ def machine_peak_eviction_correlation(spark: SparkSession, folder: str) -> DataF
     return plans.machine_peak_eviction_correlation(_te(spark, folder), _tu(spark, folder))
 
 
+def scheduling_delay_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    return plans.scheduling_delay_by_class(_te(spark, folder))
+
+
+def scheduling_delays(spark: SparkSession, folder: str) -> DataFrame:
+    return plans.scheduling_delays(_te(spark, folder))
+
+
+def eviction_share_by_scheduling_class(spark: SparkSession, folder: str) -> DataFrame:
+    return plans.eviction_share_by_scheduling_class(_te(spark, folder))
+
+
+def machine_downtime_by_platform(spark: SparkSession, folder: str) -> DataFrame:
+    return plans.machine_downtime_by_platform(_me(spark, folder))
+
+
 def machine_latest_capacity(spark: SparkSession, folder: str) -> DataFrame:
     return ops.machine_latest_capacity(_me(spark, folder))
 

@@ -4,10 +4,13 @@ from clusterlens.plans.jobs import (
     approx_distinct_tasks_per_job,
     avg_tasks_per_job,
     avg_tasks_per_job_corrected,
+    eviction_share_by_scheduling_class,
     evictions_by_priority,
     evictions_by_priority_corrected,
     priority_by_scheduling_class,
     priority_by_scheduling_class_corrected,
+    scheduling_delay_by_class,
+    scheduling_delays,
     task_machine_distribution,
     task_machine_distribution_corrected,
 )
@@ -16,6 +19,7 @@ from clusterlens.plans.machines import (
     cpu_distribution_corrected,
     lost_compute_power,
     lost_compute_power_corrected,
+    machine_downtime_by_platform,
 )
 from clusterlens.plans.resources import (
     eviction_resource_peaks,
@@ -37,16 +41,20 @@ __all__ = [
     "cpu_distribution_corrected",
     "eviction_resource_peaks",
     "eviction_resource_peaks_corrected",
+    "eviction_share_by_scheduling_class",
     "evictions_by_priority",
     "evictions_by_priority_corrected",
     "lost_compute_power",
     "lost_compute_power_corrected",
+    "machine_downtime_by_platform",
     "machine_peak_eviction_correlation",
     "priority_by_scheduling_class",
     "priority_by_scheduling_class_corrected",
     "request_usage_correlation",
     "request_usage_correlation_corrected",
     "request_usage_per_task",
+    "scheduling_delay_by_class",
+    "scheduling_delays",
     "task_machine_distribution",
     "task_machine_distribution_corrected",
     "usage_by_priority",

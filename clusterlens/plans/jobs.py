@@ -14,7 +14,7 @@ from clusterlens.functions import latest, safe_ratio
 from clusterlens.operators.aggregates import mean_group_size
 from clusterlens.operators.filters import filter_event_type
 from clusterlens.operators.pairs import paired_means
-from clusterlens.schemas import EVICT
+from clusterlens.schemas import AFTER_WINDOW, EVICT, SCHEDULE, SUBMIT
 
 _ORDER = ("timestamp", "event_type")
 
@@ -168,10 +168,6 @@ def _latest_task_sql(value: str) -> str:
     FROM task_events WHERE job_id IS NOT NULL AND task_index IS NOT NULL AND {value} IS NOT NULL)
   WHERE r = 1)"""
 
-
-_TASKS_SQL = """(SELECT DISTINCT job_id, task_index FROM task_events
-  WHERE job_id IS NOT NULL AND task_index IS NOT NULL)"""
-
 PRIORITY_BY_SCHEDULING_CLASS_CORRECTED_SQL = f"""
 WITH jc AS (
   SELECT job_id, job_scheduling_class FROM (
@@ -201,3 +197,98 @@ SELECT count(*) AS placed_jobs,
 FROM (SELECT job_id, count(DISTINCT machine_id) AS m FROM task_events
       WHERE job_id IS NOT NULL AND machine_id IS NOT NULL GROUP BY job_id)
 """
+
+
+def eviction_share_by_scheduling_class(task_events: DataFrame) -> DataFrame:
+    """Per latest task scheduling class: tasks, tasks ever evicted, and their share.
+
+    The class-level companion of ``evictions_by_priority_corrected``: do
+    latency-sensitive classes get evicted less often?
+    """
+    tasks = (
+        task_events.where(F.col("job_id").isNotNull() & F.col("task_index").isNotNull())
+        .groupBy("job_id", "task_index")
+        .agg(
+            latest("task_scheduling_class", *_ORDER).alias("task_scheduling_class"),
+            F.max(F.coalesce(F.col("event_type") == EVICT, F.lit(False)).cast("int")).alias("_evicted"),
+        )
+        .where(F.col("task_scheduling_class").isNotNull())
+    )
+    return tasks.groupBy("task_scheduling_class").agg(
+        F.count(F.lit(1)).alias("task_count"),
+        F.sum("_evicted").cast("bigint").alias("evicted_tasks"),
+        safe_ratio(F.sum("_evicted"), F.count(F.lit(1))).alias("eviction_share"),
+    )
+
+
+def scheduling_delays(task_events: DataFrame) -> DataFrame:
+    """Per task: its first submission, its first scheduling after it, and the delay between.
+
+    Tasks submitted at time 0 were already waiting or running when the trace
+    began, and a scheduling at the "after the trace" marker never happened
+    inside it; both are left out, as are tasks never scheduled.
+    """
+    keyed = task_events.where(F.col("job_id").isNotNull() & F.col("task_index").isNotNull())
+    firsts = keyed.groupBy("job_id", "task_index").agg(
+        F.min(F.when((F.col("event_type") == SUBMIT) & (F.col("timestamp") > 0), F.col("timestamp"))).alias(
+            "submit_time"
+        ),
+        latest("task_scheduling_class", *_ORDER).alias("task_scheduling_class"),
+    )
+    schedules = keyed.where(
+        (F.col("event_type") == SCHEDULE) & (F.col("timestamp") < F.lit(AFTER_WINDOW))
+    ).select("job_id", "task_index", F.col("timestamp").alias("_t"))
+    joined = firsts.where(F.col("submit_time").isNotNull()).join(schedules, ["job_id", "task_index"], "inner")
+    after = joined.where(F.col("_t") >= F.col("submit_time"))
+    per_task = after.groupBy("job_id", "task_index", "submit_time", "task_scheduling_class").agg(
+        F.min("_t").alias("schedule_time")
+    )
+    return per_task.withColumn("delay", F.col("schedule_time") - F.col("submit_time"))
+
+
+def scheduling_delay_by_class(task_events: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per latest task scheduling class: how long tasks wait from submission to first scheduling.
+
+    Columns: tasks, mean delay and approximate median, 90th and 99th
+    percentile of the delay, all in seconds of trace time.
+    """
+    delays = scheduling_delays(task_events).where(F.col("task_scheduling_class").isNotNull())
+    seconds = F.col("delay") / F.lit(1_000_000.0)
+    q = F.percentile_approx(seconds, [0.5, 0.9, 0.99], accuracy)
+    return delays.groupBy("task_scheduling_class").agg(
+        F.count(F.lit(1)).alias("task_count"),
+        F.avg(seconds).alias("mean_delay_s"),
+        q.alias("_q"),
+    ).select(
+        "task_scheduling_class",
+        "task_count",
+        "mean_delay_s",
+        F.col("_q")[0].alias("p50_delay_s"),
+        F.col("_q")[1].alias("p90_delay_s"),
+        F.col("_q")[2].alias("p99_delay_s"),
+    )
+
+
+EVICTION_SHARE_BY_SCHEDULING_CLASS_SQL = f"""
+WITH tc AS {_latest_task_sql("task_scheduling_class")},
+ev AS (SELECT DISTINCT job_id, task_index FROM task_events WHERE event_type = 2)
+SELECT tc.task_scheduling_class, count(*) AS task_count, count(ev.job_id) AS evicted_tasks,
+       count(ev.job_id) / count(*) AS eviction_share
+FROM tc LEFT JOIN ev USING (job_id, task_index)
+GROUP BY tc.task_scheduling_class
+"""
+
+SCHEDULING_DELAYS_SQL = f"""
+WITH tc AS {_latest_task_sql("task_scheduling_class")},
+s AS (
+  SELECT job_id, task_index, min(CASE WHEN event_type = 0 AND timestamp > 0 THEN timestamp END) AS submit_time
+  FROM task_events WHERE job_id IS NOT NULL AND task_index IS NOT NULL GROUP BY job_id, task_index
+)
+SELECT s.job_id, s.task_index, s.submit_time, tc.task_scheduling_class, min(e.timestamp) AS schedule_time,
+       min(e.timestamp) - s.submit_time AS delay
+FROM s JOIN task_events e ON s.job_id = e.job_id AND s.task_index = e.task_index
+LEFT JOIN tc ON s.job_id = tc.job_id AND s.task_index = tc.task_index
+WHERE s.submit_time IS NOT NULL AND e.event_type = 1 AND e.timestamp < 9223372036854775807
+  AND e.timestamp >= s.submit_time
+GROUP BY s.job_id, s.task_index, s.submit_time, tc.task_scheduling_class
+"""

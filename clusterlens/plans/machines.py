@@ -149,3 +149,60 @@ SELECT CASE WHEN count(*) > 0 THEN 100.0 * sum(d) / (count(*) * 2505600000000.0)
             / (sum(cpu) * 2505600000000.0) END AS cpu_weighted_pct
 FROM joined
 """
+
+
+def machine_downtime_by_platform(machine_events: DataFrame, window: int = TRACE_WINDOW_MICROS) -> DataFrame:
+    """Per latest machine platform: machines, outages, downtime and the share of machine time lost.
+
+    Outages are as in ``lost_compute_power_corrected`` (a REMOVE directly
+    followed by an ADD, times clamped into the trace window); machines
+    without a known platform form the null group.
+    """
+    machines = (
+        machine_events.where(F.col("machine_id").isNotNull())
+        .groupBy("machine_id")
+        .agg(latest("platform", "timestamp", "event_type").alias("platform"))
+    )
+    outages = machine_outages(machine_events, window).groupBy("machine_id").agg(
+        F.count(F.lit(1)).alias("outages"), F.sum("downtime").alias("downtime")
+    )
+    joined = machines.join(outages, "machine_id", "left")
+    per_platform = joined.groupBy("platform").agg(
+        F.count(F.lit(1)).alias("machine_count"),
+        F.coalesce(F.sum("outages"), F.lit(0)).cast("bigint").alias("outage_count"),
+        F.coalesce(F.sum("downtime"), F.lit(0)).cast("bigint").alias("downtime"),
+    )
+    return per_platform.withColumn(
+        "lost_time_pct",
+        safe_ratio(F.lit(100.0) * F.col("downtime"), F.col("machine_count") * F.lit(float(window))),
+    )
+
+
+MACHINE_DOWNTIME_BY_PLATFORM_SQL = """
+WITH lp AS (
+  SELECT machine_id, platform FROM (
+    SELECT machine_id, platform, row_number() OVER (PARTITION BY machine_id
+      ORDER BY timestamp DESC NULLS LAST, event_type DESC NULLS LAST, platform DESC) AS r
+    FROM machine_events WHERE machine_id IS NOT NULL AND platform IS NOT NULL) WHERE r = 1
+), seq AS (
+  SELECT machine_id, timestamp, event_type,
+         lead(event_type) OVER w AS next_type, lead(timestamp) OVER w AS next_timestamp
+  FROM machine_events
+  WHERE timestamp IS NOT NULL AND machine_id IS NOT NULL AND event_type IS DISTINCT FROM 2
+  WINDOW w AS (PARTITION BY machine_id ORDER BY timestamp ASC NULLS FIRST, event_type ASC NULLS FIRST)
+), outages AS (
+  SELECT DISTINCT machine_id,
+         least(greatest(timestamp, 0), 2505600000000) AS r,
+         least(greatest(next_timestamp, 0), 2505600000000) AS a
+  FROM seq WHERE event_type = 1 AND next_type = 0
+), down AS (
+  SELECT machine_id, count(*) AS n, sum(a - r) AS d FROM outages GROUP BY machine_id
+), machines AS (
+  SELECT DISTINCT machine_id FROM machine_events WHERE machine_id IS NOT NULL
+)
+SELECT lp.platform, count(*) AS machine_count, coalesce(sum(down.n), 0) AS outage_count,
+       coalesce(sum(down.d), 0) AS downtime,
+       100.0 * coalesce(sum(down.d), 0) / (count(*) * 2505600000000.0) AS lost_time_pct
+FROM machines m LEFT JOIN lp USING (machine_id) LEFT JOIN down USING (machine_id)
+GROUP BY lp.platform
+"""

@@ -43,6 +43,12 @@ CASES = {
     ),
     "request_usage_per_task": (A.request_usage_per_task, resources.REQUEST_USAGE_PER_TASK_SQL),
     "machine_latest_capacity": (A.machine_latest_capacity, state.MACHINE_LATEST_CAPACITY_SQL),
+    "machine_downtime_by_platform": (A.machine_downtime_by_platform, machines.MACHINE_DOWNTIME_BY_PLATFORM_SQL),
+    "eviction_share_by_scheduling_class": (
+        A.eviction_share_by_scheduling_class,
+        jobs.EVICTION_SHARE_BY_SCHEDULING_CLASS_SQL,
+    ),
+    "scheduling_delays": (A.scheduling_delays, jobs.SCHEDULING_DELAYS_SQL),
     "machine_outages": (A.machine_outages, sequences.MACHINE_OUTAGES_SQL),
     "task_latest_state": (A.task_latest_state, state.TASK_LATEST_STATE_SQL),
     "job_latest_state": (A.job_latest_state, state.JOB_LATEST_STATE_SQL),
