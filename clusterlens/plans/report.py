@@ -18,6 +18,7 @@ paths or globs of headerless CSV files (gzip or plain).
 from __future__ import annotations
 
 import sys
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -107,6 +108,17 @@ def write_text_report(lines: DataFrame, path: str, overwrite: bool = False) -> N
     lines.orderBy("line_number").select("line").coalesce(1).write.mode(mode).text(path)
 
 
+def _shared_folder(spark: SparkSession) -> str | None:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/") if root else None
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def trace_report(
     spark: SparkSession,
     machine_events: str,
@@ -116,29 +128,48 @@ def trace_report(
     out: str,
     overwrite: bool = False,
     strict: bool = False,
+    staging_root: str | None = None,
 ) -> list[str]:
     """Read the raw tables, run the analyses and write ``out/q1`` .. ``out/q9``.
 
     All nine report directories are checked before anything is written, so a
     refused run leaves no partial output. Returns the written directories.
+
+    The nine reports read the task tables many times over. Parsing gzip CSV
+    is the expensive part (a gzip file cannot be split), so each table is
+    parsed once and written as Parquet into a fresh folder under
+    ``staging_root`` (by default the session's ``spark.checkpoint.dir``), and
+    the reports scan those columnar copies with column pruning. That fresh
+    folder, and only it, is removed at the end. With no staging root the
+    reports read the CSV files directly.
     """
     targets = [f"{out.rstrip('/')}/{q}" for q in REPORTS]
     if not overwrite:
         existing = [t for t in targets if _exists(spark, t)]
         if existing:
             raise ReportExistsError(f"report directories exist: {', '.join(existing)}")
-    tables = [
-        read_trace_csv(spark, name, path, strict=strict)
-        for name, path in (
-            ("machine_events", machine_events),
-            ("job_events", job_events),
-            ("task_events", task_events),
-            ("task_usage", task_usage),
-        )
-    ]
-    reports = report_lines(*tables)
-    for q, target in zip(REPORTS, targets):
-        write_text_report(reports[q], target, overwrite)
+    sources = (
+        ("machine_events", machine_events),
+        ("job_events", job_events),
+        ("task_events", task_events),
+        ("task_usage", task_usage),
+    )
+    root = staging_root.rstrip("/") if staging_root else _shared_folder(spark)
+    staging = f"{root}/clusterlens-report-{uuid.uuid4().hex}" if root else None
+    try:
+        tables = []
+        for name, path in sources:
+            table = read_trace_csv(spark, name, path, strict=strict)
+            if staging is not None:
+                table.write.mode("errorifexists").parquet(f"{staging}/{name}")
+                table = spark.read.schema(table.schema).parquet(f"{staging}/{name}")
+            tables.append(table)
+        reports = report_lines(*tables)
+        for q, target in zip(REPORTS, targets):
+            write_text_report(reports[q], target, overwrite)
+    finally:
+        if staging is not None:
+            _remove(spark, staging)
     return targets
 
 

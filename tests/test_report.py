@@ -64,3 +64,17 @@ def test_existing_reports_need_overwrite(spark, inputs):
 def test_argument_count_is_checked():
     assert main(["a", "b", "c", "d"]) == 2
     assert main(["a", "b", "c", "d", "e", "f"]) == 2
+
+
+def test_staged_copies_are_removed_and_nothing_else(spark, inputs):
+    import os
+
+    root, paths = inputs
+    staging_root = tempfile.mkdtemp(prefix="clusterlens-staging-")
+    keep = os.path.join(staging_root, "keep.txt")
+    with open(keep, "w") as f:
+        f.write("kept\n")
+    out = f"{root}/out-c"
+    trace_report(spark, *paths, out, staging_root=staging_root)
+    assert os.listdir(staging_root) == ["keep.txt"]
+    assert _lines(spark, out)["q5"] == EXPECTED["q5"]
