@@ -222,8 +222,10 @@ def machine_peak_eviction_correlation(
     peak and other slots, evictions per slot in each, and the correlation
     across machine slots between load and eviction count.
 
-    The per-machine statistics run over one row per slot, at most the
-    trace length divided by the slot width per machine.
+    A slot whose windows carry no value of a metric is left out of that
+    metric's counts, rates and correlation. The per-machine statistics run
+    over one row per slot, at most the trace length divided by the slot
+    width per machine.
     """
     placed = task_usage.where(F.col("machine_id").isNotNull() & F.col("start_time").isNotNull())
     load = placed.groupBy("machine_id", F.floor(F.col("start_time") / F.lit(slot)).alias("slot")).agg(
@@ -253,7 +255,9 @@ def machine_peak_eviction_correlation(
             F.count(F.col(f"load_{name}")).alias(f"slots_{name}"),
             F.count_if(peak).alias(f"peaks_{name}"),
             F.sum(F.when(peak, F.col("evictions")).otherwise(0)).alias(f"pe_{name}"),
-            F.sum(F.when(~peak, F.col("evictions")).otherwise(0)).alias(f"oe_{name}"),
+            F.sum(F.when(F.col(f"load_{name}").isNotNull() & ~peak, F.col("evictions")).otherwise(0)).alias(
+                f"oe_{name}"
+            ),
             pearson_pairs(F.col(f"load_{name}"), F.col("evictions").cast("double")).alias(f"r_{name}"),
         ]
     stats = flagged.agg(*aggs)
