@@ -14,7 +14,9 @@ the needed columns are scanned and shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterlens.operators.filters import PEAK_COLUMNS, REQUEST_COLUMNS, filter_event_type
@@ -66,11 +68,49 @@ def join_task_usage(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     return events.join(usage, ["job_id", "task_index"], "inner")
 
 
+# Leading digits of a decimal time that make its text-order bucket: for
+# microsecond times of 12 and 13 digits, buckets of 100 and 1,000 seconds.
+TEXT_BUCKET_CHARS = 4
+
+# Buckets a text-ordered window may span before it is matched by key alone:
+# five-minute windows of 12-digit times span up to four.
+TEXT_MAX_SPAN = 4
+
+
+def text_order_bucket(chars: int = TEXT_BUCKET_CHARS) -> Callable[[Column], Column]:
+    """Bucket integers so that bucket order agrees with the order of their decimal text.
+
+    The bucket of a non-negative integer is its first ``chars`` digits,
+    padded on the right with zeros to that many digits, read as a number.
+    Text order compares character by character and a string sorts before
+    its extensions; padding with the smallest digit and cutting to a fixed
+    length keep that order (equal texts may share a bucket), and digit
+    strings of one length compare as numbers, so ``s <= t <= e`` as text
+    implies ``bucket(s) <= bucket(t) <= bucket(e)``. Negative integers,
+    whose text starts with a minus sign, have no bucket.
+
+    One comparison per possible digit count picks the scale, so the text is
+    never built.
+    """
+
+    def bucket(c: Column) -> Column:
+        v = c.cast("bigint")
+        result = F.when(v < 0, F.lit(None).cast("bigint"))
+        for digits in range(1, 19):
+            shift = digits - chars
+            scaled = F.call_function("div", v, F.lit(10**shift)) if shift > 0 else v * F.lit(10 ** (-shift))
+            result = result.when(v < F.lit(10**digits), scaled)
+        # 19 digits: every remaining non-negative BIGINT.
+        return result.otherwise(F.call_function("div", v, F.lit(10 ** (19 - chars))))
+
+    return bucket
+
+
 # Width of the time buckets that bound the interval join: one hour.
 INTERVAL_BUCKET_MICROS = 3_600_000_000
 
 # Windows spanning more buckets than this are matched by the task key alone.
-MAX_BUCKETS_PER_WINDOW = 48
+MAX_BUCKETS_PER_WINDOW = 2
 
 # Bucket under which the long windows are listed; no time falls in it.
 _LONG = -(2**63)
@@ -85,29 +125,51 @@ def interval_join(
     end: str = "end_time",
     bucket_width: int = INTERVAL_BUCKET_MICROS,
     max_span: int = MAX_BUCKETS_PER_WINDOW,
+    as_text: bool = False,
+    text_chars: int = TEXT_BUCKET_CHARS,
 ) -> DataFrame:
     """Pairs of a point row and a window row with equal ``key`` and ``start <= point <= end``.
 
     Times compare as numbers. An equi-join on the key alone would compare
     every point of a key with every window of that key, so a long-running
-    task with many evictions would multiply. Instead each window is listed
-    under every time bucket it overlaps (usually one), and each point under
-    its own bucket, and the join is keyed by ``(key, bucket)``. Windows that
-    span more than ``max_span`` buckets are rare; they are listed under one
-    extra bucket that every point also joins, so they meet all points of
-    their key. Each pair is found exactly once, and both tables are scanned
-    once. The two inputs must share no column names other than ``key``.
+    task with many evictions would multiply. Instead the join is keyed by
+    ``(key, bucket)``: each window is listed once, under the time bucket of
+    its start, and each point under its own bucket and the ``max_span - 1``
+    buckets before it, which is where every window that contains it and
+    spans at most ``max_span`` buckets starts. The windows are the large
+    side, so only the small side is repeated. Windows that span more
+    buckets are rare; they are listed under one extra bucket that every
+    point also joins, so they meet all points of their key. Each pair is
+    found exactly once, and both tables are scanned once. The two inputs
+    must share no column names other than ``key``.
+
+    With ``as_text`` the three times, integers, compare as their decimal
+    text, character by character (``'900' > '1200'``), and are bucketed by
+    ``text_order_bucket(text_chars)`` instead of by ``bucket_width``.
     """
-    width = F.lit(bucket_width)
+    if as_text:
+        bucket = text_order_bucket(text_chars)
+
+        def order(name: str) -> Column:
+            return F.col(name).cast("string")
+    else:
+        width = F.lit(bucket_width)
+
+        def bucket(c: Column) -> Column:
+            return F.call_function("div", c, width)
+
+        order = F.col
+
     long_bucket = F.lit(_LONG).cast("bigint")
-    p = points.withColumn(
-        "_b", F.explode(F.array(F.call_function("div", F.col(point), width), long_bucket))
-    )
-    sb = F.call_function("div", F.col(start), width)
-    eb = F.call_function("div", F.col(end), width)
-    buckets = F.when(eb - sb < F.lit(max_span), F.sequence(sb, eb)).otherwise(F.array(long_bucket))
-    w = windows.where(F.col(start) <= F.col(end)).withColumn("_b", F.explode(buckets))
-    inside = (F.col(start) <= F.col(point)) & (F.col(point) <= F.col(end))
+    p = points.withColumn("_pb", bucket(F.col(point)).cast("bigint"))
+    p = p.withColumn("_b", F.explode(F.array(*[F.col("_pb") - F.lit(i) for i in range(max_span)], long_bucket)))
+    p = p.drop("_pb")
+    w = windows.where(order(start) <= order(end))
+    w = w.withColumn("_sb", bucket(F.col(start)).cast("bigint")).withColumn("_eb", bucket(F.col(end)).cast("bigint"))
+    # Never null, so no not-null filter repeats the bucket expression in the scan.
+    listed = F.coalesce(F.when(F.col("_eb") - F.col("_sb") < F.lit(max_span), F.col("_sb")), long_bucket)
+    w = w.withColumn("_b", listed).drop("_sb", "_eb")
+    inside = (order(start) <= order(point)) & (order(point) <= order(end))
     cols = [*key, *[c for c in points.columns if c not in key], *[c for c in windows.columns if c not in key]]
     return p.join(w, [*key, "_b"], "inner").where(inside).select(*cols)
 
@@ -123,20 +185,16 @@ def join_event_interval(
     ends, so an event on an edge shared by two windows matches both. Numeric
     times go through the bucketed ``interval_join``. With ``time_as_text``
     the three times compare as their decimal text, character by character,
-    as an untyped reading of the raw files compares them; text order has no
-    buckets, so that form is an equi-join on the task key with the range as a
-    residual condition.
+    as an untyped reading of the raw files compares them; the same bucketed
+    join then runs with buckets that follow text order.
     """
     ev = events.select("job_id", "task_index", "timestamp")
     us = usage.select("job_id", "task_index", "start_time", "end_time", *PEAK_COLUMNS)
-    if not time_as_text:
-        return interval_join(ev, us, ["job_id", "task_index"])
-    t, s, e = (F.col(c).cast("string") for c in ("timestamp", "start_time", "end_time"))
-    cond = [ev.job_id == us.job_id, ev.task_index == us.task_index, s <= t, t <= e]
-    joined = ev.join(us, cond, "inner")
-    return joined.select(
-        ev.job_id, ev.task_index, ev.timestamp, us.start_time, us.end_time, *[us[c] for c in PEAK_COLUMNS]
-    )
+    return interval_join(ev, us, ["job_id", "task_index"], max_span=_span(time_as_text), as_text=time_as_text)
+
+
+def _span(time_as_text: bool) -> int:
+    return TEXT_MAX_SPAN if time_as_text else MAX_BUCKETS_PER_WINDOW
 
 
 def eviction_windows(task_events: DataFrame, task_usage: DataFrame, time_as_text: bool = False) -> DataFrame:

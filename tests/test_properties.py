@@ -94,3 +94,45 @@ def test_bucketed_interval_join_finds_every_pair_once(spark, points, windows):
         (k, t, s, e, tag) for k, t in points for k2, s, e, tag in rows if k == k2 and s <= t <= e
     )
     assert got == want
+
+
+TEXT_POINTS = st.lists(st.tuples(st.integers(0, 2), st.integers(-30, 3000)), min_size=0, max_size=20)
+TEXT_WINDOWS = st.lists(
+    st.tuples(st.integers(0, 2), st.integers(-30, 3000), st.integers(-200, 2500), st.integers(0, 9)),
+    min_size=0,
+    max_size=20,
+)
+
+
+@SETTINGS
+@given(points=TEXT_POINTS, windows=TEXT_WINDOWS)
+def test_text_order_interval_join_finds_every_pair_once(spark, points, windows):
+    from clusterlens.operators.joins import interval_join
+
+    # Times of different lengths and signs, compared as text: '900' sorts after '1200'.
+    pf = spark.createDataFrame(points, "k int, t bigint")
+    rows = [(k, s, s + d, tag) for k, s, d, tag in windows]
+    wf = spark.createDataFrame(rows, "k int, s bigint, e bigint, tag int")
+    joined = interval_join(pf, wf, ["k"], point="t", start="s", end="e", max_span=3, as_text=True, text_chars=2)
+    got = sorted(tuple(r) for r in joined.select("k", "t", "s", "e", "tag").collect())
+    want = sorted(
+        (k, t, s, e, tag)
+        for k, t in points
+        for k2, s, e, tag in rows
+        if k == k2 and str(s) <= str(t) <= str(e)
+    )
+    assert got == want
+
+
+@SETTINGS
+@given(values=st.lists(st.integers(-(10**18), 2**63 - 1), min_size=1, max_size=30), chars=st.integers(1, 4))
+def test_text_order_bucket_follows_text_order(spark, values, chars):
+    from clusterlens.operators.joins import text_order_bucket
+
+    df = spark.createDataFrame([(v,) for v in values], "v bigint")
+    got = {r["v"]: r["b"] for r in df.select("v", text_order_bucket(chars)(F.col("v")).alias("b")).collect()}
+    for v in values:
+        want = None if v < 0 else int(str(v)[:chars].ljust(chars, "0"))
+        assert got[v] == want
+    ordered = sorted((v for v in values if v >= 0), key=str)
+    assert [got[v] for v in ordered] == sorted(got[v] for v in ordered)
