@@ -14,7 +14,8 @@ the job. Instead the order is computed in two levels:
 
 A machine's events thus spread over as many tasks as it has busy hours, and
 the global numbering is exact. Ties on ``(timestamp, event_type)`` fall in one
-bucket and may be numbered in any order, which no result here depends on.
+bucket and are ordered by the remaining columns, so rows that still tie are
+identical and the numbering is deterministic.
 
 Two pairings are offered:
 
@@ -55,7 +56,10 @@ def sequenced(
         F.coalesce(F.col(key), F.lit(0).cast(events.schema[key].dataType)).alias("_kv"),
         F.call_function("div", F.col("timestamp"), F.lit(bucket_width)).alias("_b"),
     )
-    order = [F.col(c).asc_nulls_first() for c in _ORDER]
+    # Ties on (timestamp, event_type) are broken by the remaining columns, so
+    # the numbering is deterministic; rows still tied are identical.
+    rest = [c for c in cols if c not in _ORDER and c != key]
+    order = [F.col(c).asc_nulls_first() for c in (*_ORDER, *rest)]
     local_w = Window.partitionBy("_kn", "_kv", "_b").orderBy(*order)
     local = timed.select(
         *cols,
@@ -179,7 +183,8 @@ WITH numbered AS (
   SELECT *, row_number() OVER w AS rn, lead(timestamp) OVER w AS next_timestamp,
          count(*) OVER (PARTITION BY machine_id) AS n
   FROM machine_events WHERE timestamp IS NOT NULL
-  WINDOW w AS (PARTITION BY machine_id ORDER BY timestamp ASC NULLS FIRST, event_type ASC NULLS FIRST)
+  WINDOW w AS (PARTITION BY machine_id ORDER BY timestamp ASC NULLS FIRST, event_type ASC NULLS FIRST,
+               platform ASC NULLS FIRST, cpu ASC NULLS FIRST, memory ASC NULLS FIRST)
 )
 """
 

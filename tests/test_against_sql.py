@@ -74,11 +74,6 @@ CASES = {
     "join_event_interval": (A.join_event_interval, joins.JOIN_EVENT_INTERVAL_SQL),
     "pair_event_gaps": (A.pair_event_gaps, sequences.PAIR_EVENT_GAPS_SQL),
     "total_gap_per_key": (A.total_gap_per_key, sequences.TOTAL_GAP_PER_KEY_SQL),
-}
-
-# Dropping "the first" of rows that tie on (timestamp, event_type) may drop any
-# of them, so these two compare on the ordering columns only.
-TIE_TOLERANT = {
     "skip_first_event": (A.skip_first_event, sequences.SKIP_FIRST_EVENT_SQL),
     "trim_unpaired_event": (A.trim_unpaired_event, sequences.TRIM_UNPAIRED_EVENT_SQL),
 }
@@ -93,12 +88,3 @@ def test_matches_sql(spark, name, folder_name, request):
     want = duck_rows(duck_for(folder), sql)
     assert_same_rows(got, want, name)
 
-
-@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
-@pytest.mark.parametrize("name", sorted(TIE_TOLERANT))
-def test_matches_sql_on_order_columns(spark, name, folder_name, request):
-    folder = request.getfixturevalue(folder_name)
-    run, sql = TIE_TOLERANT[name]
-    got = spark_rows(run(spark, folder).select("machine_id", "timestamp", "event_type"))
-    want = duck_rows(duck_for(folder), f"SELECT machine_id, timestamp, event_type FROM ({sql})")
-    assert_same_rows(got, want, name)
