@@ -88,3 +88,27 @@ def test_matches_sql(spark, name, folder_name, request):
     want = duck_rows(duck_for(folder), sql)
     assert_same_rows(got, want, name)
 
+
+
+# Times compared as their decimal text, character by character.
+TEXT_INTERVAL_SQL = """
+SELECT e.job_id, e.task_index, e.timestamp, u.start_time, u.end_time,
+       u.maximum_memory_usage, u.maximum_cpu_usage, u.maximum_disk_io_time
+FROM task_events e JOIN task_usage u
+  ON e.job_id = u.job_id AND e.task_index = u.task_index
+ AND CAST(u.start_time AS VARCHAR) <= CAST(e.timestamp AS VARCHAR)
+ AND CAST(e.timestamp AS VARCHAR) <= CAST(u.end_time AS VARCHAR)
+WHERE e.event_type = 2
+"""
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_text_order_interval_join_matches_sql(spark, folder_name, request):
+    from clusterlens.operators.joins import eviction_windows
+    from clusterlens.sources import load_trace
+
+    folder = request.getfixturevalue(folder_name)
+    t = load_trace(spark, folder)
+    got = spark_rows(eviction_windows(t["task_events"], t["task_usage"], time_as_text=True))
+    want = duck_rows(duck_for(folder), TEXT_INTERVAL_SQL)
+    assert_same_rows(got, want, "text-order interval join")
