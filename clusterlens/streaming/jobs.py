@@ -28,7 +28,15 @@ from clusterlens.plans.jobs import evictions_by_priority
 from clusterlens.plans.machines import cpu_distribution
 from clusterlens.plans.resources import USAGE_BY_PRIORITY_COLUMNS
 from clusterlens.schemas import AFTER_WINDOW, MACHINE_UPDATE, SCHEMAS
-from clusterlens.streaming.sinks import BATCH, DELETED, batch_ids, read_snapshot, read_upserts, write_batch
+from clusterlens.streaming.sinks import (
+    BATCH,
+    DELETED,
+    batch_ids,
+    read_batches,
+    read_snapshot,
+    read_upserts,
+    write_batch,
+)
 
 LATENESS = "3 days"
 
@@ -282,10 +290,9 @@ def _outage_sink(out: str):
         # all of that machine's events so far, and replace its earlier list;
         # a machine left with no outage gets a tombstone.
         touched = spark.read.parquet(f"{events_log}/{BATCH}={int(batch_id)}").select("machine_id").distinct()
+        done = [i for i in batch_ids(spark, events_log) if i <= int(batch_id)]
         history = (
-            spark.read.option("basePath", events_log)
-            .parquet(f"{events_log}/{BATCH}=*")
-            .where(F.col(BATCH) <= F.lit(int(batch_id)))
+            read_batches(spark, events_log, done)
             .join(touched, "machine_id", "left_semi")
             .select("timestamp", "machine_id", "event_type")
         )
@@ -316,9 +323,10 @@ def start_machine_outages(machine_events: DataFrame, out: str, checkpoint: str,
 def read_machine_outages(spark: SparkSession, out: str) -> DataFrame:
     """Current outages: per machine, the list written by the newest batch that touched it."""
     table = f"{out.rstrip('/')}/outages"
-    if not batch_ids(spark, table):
+    ids = batch_ids(spark, table)
+    if not ids:
         return spark.createDataFrame([], OUTAGE_SCHEMA)
-    log = spark.read.option("basePath", table).parquet(f"{table}/{BATCH}=*")
+    log = read_batches(spark, table, ids)
     newest = log.groupBy("machine_id").agg(F.max(BATCH).alias("_newest"))
     current = log.join(newest, "machine_id").where((F.col(BATCH) == F.col("_newest")) & ~F.col(DELETED))
     return current.select(*[F.col(f.name).cast(f.dataType) for f in OUTAGE_SCHEMA.fields])

@@ -50,6 +50,15 @@ def batch_ids(spark: SparkSession, table: str) -> list[int]:
     return sorted(ids)
 
 
+def read_batches(spark: SparkSession, table: str, ids: list[int]) -> DataFrame:
+    """The rows of the listed batch folders, with their ``batch_id``.
+
+    Only folders known to be complete are named, so a batch that is still
+    being written is never half read.
+    """
+    return spark.read.option("basePath", table).parquet(*[batch_folder(table, i) for i in ids])
+
+
 def read_snapshot(spark: SparkSession, table: str, schema) -> DataFrame:
     """The newest complete snapshot written to ``table``; empty when there is none."""
     ids = batch_ids(spark, table)
@@ -64,9 +73,10 @@ def read_upserts(spark: SparkSession, table: str, key: list[str], schema) -> Dat
     ``max_by`` over the batch id is a partial aggregate, so each partition
     ships one row per key however many batches touched it.
     """
-    if not batch_ids(spark, table):
+    ids = batch_ids(spark, table)
+    if not ids:
         return spark.createDataFrame([], schema)
-    log = spark.read.option("basePath", table).parquet(f"{table.rstrip('/')}/{BATCH}=*")
+    log = read_batches(spark, table, ids)
     values = [c for c in schema.fieldNames() if c not in key]
     carried = values + ([DELETED] if DELETED in log.columns else [])
     latest = log.groupBy(*key).agg(
