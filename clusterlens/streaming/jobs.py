@@ -32,6 +32,7 @@ from clusterlens.streaming.sinks import (
     BATCH,
     DELETED,
     batch_ids,
+    compact_upserts,
     read_batches,
     read_snapshot,
     read_upserts,
@@ -40,6 +41,9 @@ from clusterlens.streaming.sinks import (
 
 LATENESS = "3 days"
 
+# Upsert logs are compacted into a base after every this many batches.
+COMPACT_EVERY = 20
+
 
 def read_stream(
     spark: SparkSession, table: str, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
@@ -69,6 +73,17 @@ def _batch_sink(table: str):
     return sink
 
 
+def _upsert_sink(table: str, key: list[str], schema: StructType, every: int = COMPACT_EVERY):
+    """Write each micro-batch's changed rows to its own folder; compact every ``every`` batches."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, table, batch_id)
+        if (int(batch_id) + 1) % every == 0:
+            compact_upserts(batch.sparkSession, table, key, schema, batch_id)
+
+    return sink
+
+
 # Evictions per priority.
 
 EVICTIONS_SCHEMA = StructType([StructField("priority", SCHEMAS["task_events"]["priority"].dataType), StructField("eviction_count", LongType())])
@@ -115,6 +130,7 @@ def read_cpu_distribution(spark: SparkSession, out: str) -> DataFrame:
 
 # Task events per hour of trace time and event type.
 
+HOURLY_KEY = ["window_start", "event_type"]
 HOURLY_SCHEMA = StructType(
     [
         StructField("window_start", LongType()),
@@ -139,21 +155,24 @@ def task_events_per_hour_stream(task_events: DataFrame, lateness: str = LATENESS
     return counts.select(F.unix_micros(F.col("_w.start")).alias("window_start"), "event_type", "event_count")
 
 
-def start_task_events_per_hour(task_events: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def start_task_events_per_hour(
+    task_events: DataFrame, out: str, checkpoint: str, available_now: bool = True, compact_every: int = COMPACT_EVERY
+):
     """Hourly counts; each batch upserts the hours whose count changed."""
     return _run(
         task_events_per_hour_stream(task_events), "task_events_per_hour", "update", checkpoint,
-        _batch_sink(out), available_now,
+        _upsert_sink(out, HOURLY_KEY, HOURLY_SCHEMA, compact_every), available_now,
     )
 
 
 def read_task_events_per_hour(spark: SparkSession, out: str) -> DataFrame:
-    return read_upserts(spark, out, ["window_start", "event_type"], HOURLY_SCHEMA)
+    return read_upserts(spark, out, HOURLY_KEY, HOURLY_SCHEMA)
 
 
 # Latest state per task.
 
 _TE = SCHEMAS["task_events"]
+TASK_KEY = ["job_id", "task_index"]
 TASK_STATE_SCHEMA = StructType(
     [
         StructField("job_id", LongType()),
@@ -179,16 +198,18 @@ def task_latest_state_stream(task_events: DataFrame) -> DataFrame:
     return task_latest_state(task_events)
 
 
-def start_task_latest_state(task_events: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def start_task_latest_state(
+    task_events: DataFrame, out: str, checkpoint: str, available_now: bool = True, compact_every: int = COMPACT_EVERY
+):
     """Upsert one row per changed task into the state table at ``out`` after each batch."""
     return _run(
         task_latest_state_stream(task_events), "task_latest_state", "update", checkpoint,
-        _batch_sink(out), available_now,
+        _upsert_sink(out, TASK_KEY, TASK_STATE_SCHEMA, compact_every), available_now,
     )
 
 
 def read_task_latest_state(spark: SparkSession, out: str) -> DataFrame:
-    return read_upserts(spark, out, ["job_id", "task_index"], TASK_STATE_SCHEMA)
+    return read_upserts(spark, out, TASK_KEY, TASK_STATE_SCHEMA)
 
 
 # Mean usage per priority over the task event x usage window pairing.
@@ -204,6 +225,7 @@ _SIDE_FIELDS = [
 for _c in USAGE_BY_PRIORITY_COLUMNS:
     _SIDE_FIELDS += [StructField(f"sum_{_c}", _TU[_c].dataType), StructField(f"n_{_c}", LongType())]
 PAIR_STATE_SCHEMA = StructType(_SIDE_FIELDS)
+PAIR_KEY = ["job_id", "task_index", "is_event", "priority"]
 
 USAGE_BY_PRIORITY_SCHEMA = StructType(
     [StructField("priority", _TE["priority"].dataType)] + [StructField(c, _TU[c].dataType) for c in USAGE_BY_PRIORITY_COLUMNS]
@@ -236,20 +258,23 @@ def usage_by_priority_state_stream(task_events: DataFrame, task_usage: DataFrame
 
 
 def start_usage_by_priority(
-    task_events: DataFrame, task_usage: DataFrame, out: str, checkpoint: str, available_now: bool = True
+    task_events: DataFrame,
+    task_usage: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ):
     """Keep the per-task statistics table at ``out/state`` current; see ``read_usage_by_priority``."""
     return _run(
         usage_by_priority_state_stream(task_events, task_usage), "usage_by_priority", "update", checkpoint,
-        _batch_sink(f"{out.rstrip('/')}/state"), available_now,
+        _upsert_sink(f"{out.rstrip('/')}/state", PAIR_KEY, PAIR_STATE_SCHEMA, compact_every), available_now,
     )
 
 
 def read_usage_by_priority(spark: SparkSession, out: str) -> DataFrame:
     """Mean usage per priority over all pairs, from the current per-task statistics."""
-    state = read_upserts(
-        spark, f"{out.rstrip('/')}/state", ["job_id", "task_index", "is_event", "priority"], PAIR_STATE_SCHEMA
-    )
+    state = read_upserts(spark, f"{out.rstrip('/')}/state", PAIR_KEY, PAIR_STATE_SCHEMA)
     events = state.where(F.col("is_event")).select("job_id", "task_index", "priority", F.col("rows").alias("_w"))
     usage = state.where(~F.col("is_event")).drop("is_event", "priority", "rows")
     joined = events.join(usage, ["job_id", "task_index"], "inner")

@@ -14,6 +14,11 @@ Two layouts are used:
   their full new values; the current table keeps, for every key, its row
   from the newest batch that wrote it. A key whose value was withdrawn is
   written as a tombstone row flagged ``_deleted``.
+
+An upsert log grows by one folder per batch, so it is compacted now and
+then: the current table as of batch ``n`` is written under ``base_id=<n>``,
+and readers take the newest complete base plus the batches after it.
+Nothing is deleted; older folders are simply no longer read.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
+BASE = "base_id"
 DELETED = "_deleted"
 
 
@@ -34,8 +40,7 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
 
 
-def batch_ids(spark: SparkSession, table: str) -> list[int]:
-    """Ids of the batches completely written to ``table`` (folders holding a success marker)."""
+def _complete_ids(spark: SparkSession, table: str, prefix: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,12 +49,22 @@ def batch_ids(spark: SparkSession, table: str) -> list[int]:
     ids = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{BATCH}="):
+        if status.isDirectory() and name.startswith(f"{prefix}="):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
 
+def batch_ids(spark: SparkSession, table: str) -> list[int]:
+    """Ids of the batches completely written to ``table`` (folders holding a success marker)."""
+    return _complete_ids(spark, table, BATCH)
+
+
+def base_ids(spark: SparkSession, table: str) -> list[int]:
+    """Batch ids at which complete compacted bases of ``table`` were written."""
+    return _complete_ids(spark, table, BASE)
+
+
 def read_batches(spark: SparkSession, table: str, ids: list[int]) -> DataFrame:
     """The rows of the listed batch folders, with their ``batch_id``.
 
@@ -70,13 +85,24 @@ def read_snapshot(spark: SparkSession, table: str, schema) -> DataFrame:
 def read_upserts(spark: SparkSession, table: str, key: list[str], schema) -> DataFrame:
     """The current rows of an upsert log: per key, the row of the newest batch that wrote it.
 
-    ``max_by`` over the batch id is a partial aggregate, so each partition
-    ships one row per key however many batches touched it.
+    Reads the newest compacted base, if any, and the batches written after
+    it. ``max_by`` over the batch id is a partial aggregate, so each
+    partition ships one row per key however many batches touched it.
     """
-    ids = batch_ids(spark, table)
-    if not ids:
+    bases = base_ids(spark, table)
+    since = bases[-1] if bases else -1
+    ids = [i for i in batch_ids(spark, table) if i > since]
+    parts = []
+    if bases:
+        base = spark.read.parquet(f"{table.rstrip('/')}/{BASE}={since}")
+        parts.append(base.withColumn(BATCH, F.lit(since)))
+    if ids:
+        parts.append(read_batches(spark, table, ids))
+    if not parts:
         return spark.createDataFrame([], schema)
-    log = read_batches(spark, table, ids)
+    log = parts[0]
+    for p in parts[1:]:
+        log = log.unionByName(p, allowMissingColumns=True)
     values = [c for c in schema.fieldNames() if c not in key]
     carried = values + ([DELETED] if DELETED in log.columns else [])
     latest = log.groupBy(*key).agg(
@@ -87,3 +113,13 @@ def read_upserts(spark: SparkSession, table: str, key: list[str], schema) -> Dat
     return latest.select(*[F.col(k) for k in key], *[F.col(f"_row.{c}").alias(c) for c in values]).select(
         *[F.col(f.name).cast(f.dataType) for f in schema.fields]
     )
+
+
+def compact_upserts(spark: SparkSession, table: str, key: list[str], schema, batch_id: int) -> None:
+    """Write the current rows of an upsert log, as of ``batch_id``, as its newest base.
+
+    Call it after batch ``batch_id`` is written and before the next one; a
+    replayed call rewrites the same base.
+    """
+    current = read_upserts(spark, table, key, schema)
+    current.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BASE}={int(batch_id)}")

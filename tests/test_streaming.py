@@ -130,3 +130,19 @@ def test_usage_pairs_complete_in_either_order(spark):
     got = _sorted(S.read_usage_by_priority(spark, out))
     assert got == _sorted(plans.usage_by_priority(events.all(), usage.all()))
     assert got == sorted([(4, 0.25, None, 0.5), (9, 0.5, 0.25, 0.125)], key=repr)
+
+
+def test_compacted_state_reads_only_the_newest_base_and_later_batches(spark):
+    feed = Landing(spark, "task_events")
+    out, ckpt = f"{feed.root}/out", f"{feed.root}/ckpt"
+    feed.land([_te(100, 1, 0, 5, 0, 3), _te(100, 1, 1, 5, 0, 3)])
+    feed.land([_te(900, 1, 0, 6, 2, 7, cpu=0.4)])
+    feed.land([_te(50, 1, 1, None, 0, 2)])  # late: must not overwrite the newer state
+    feed.land([_te(300, 2, 0, 8, 1, 1)])
+    feed.land([_te(950, 1, 0, 6, 4, 7)])
+    S.start_task_latest_state(feed.stream(), out, ckpt, compact_every=2).awaitTermination()
+    current = S.read_task_latest_state(spark, out)
+    assert _sorted(current) == _sorted(ops.task_latest_state(feed.all()))
+    files = current.inputFiles()
+    assert any("base_id=3" in f for f in files)
+    assert not any(f"batch_id={i}/" in f for f in files for i in range(4))
