@@ -31,11 +31,11 @@ from clusterlens.schemas import AFTER_WINDOW, MACHINE_UPDATE, SCHEMAS
 from clusterlens.streaming.sinks import (
     BATCH,
     DELETED,
-    batch_ids,
     compact_upserts,
-    read_batches,
+    read_log,
     read_snapshot,
     read_upserts,
+    write_base,
     write_batch,
 )
 
@@ -299,7 +299,7 @@ OUTAGE_SCHEMA = StructType(
 )
 
 
-def _outage_sink(out: str):
+def _outage_sink(out: str, every: int = COMPACT_EVERY):
     events_log = f"{out.rstrip('/')}/events"
     outages_log = f"{out.rstrip('/')}/outages"
 
@@ -315,9 +315,8 @@ def _outage_sink(out: str):
         # all of that machine's events so far, and replace its earlier list;
         # a machine left with no outage gets a tombstone.
         touched = spark.read.parquet(f"{events_log}/{BATCH}={int(batch_id)}").select("machine_id").distinct()
-        done = [i for i in batch_ids(spark, events_log) if i <= int(batch_id)]
         history = (
-            read_batches(spark, events_log, done)
+            read_log(spark, events_log, upto=int(batch_id))
             .join(touched, "machine_id", "left_semi")
             .select("timestamp", "machine_id", "event_type")
         )
@@ -330,11 +329,17 @@ def _outage_sink(out: str):
             F.lit(True).alias(DELETED),
         )
         write_batch(outages.unionByName(tombstones), outages_log, batch_id)
+        if (int(batch_id) + 1) % every == 0:
+            events = read_log(spark, events_log, upto=int(batch_id), base_below=int(batch_id)).drop(BATCH)
+            write_base(events, events_log, batch_id)
+            write_base(_current_outages(spark, outages_log, base_below=int(batch_id)), outages_log, batch_id)
 
     return sink
 
 
-def start_machine_outages(machine_events: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def start_machine_outages(
+    machine_events: DataFrame, out: str, checkpoint: str, available_now: bool = True, compact_every: int = COMPACT_EVERY
+):
     """Keep the outage table at ``out/outages`` current as machine events arrive.
 
     Each batch appends its ADD and REMOVE events to ``out/events`` and
@@ -342,16 +347,24 @@ def start_machine_outages(machine_events: DataFrame, out: str, checkpoint: str,
     reported earlier is withdrawn or corrected when a late row lands between
     its two events.
     """
-    return _run(machine_events, "machine_outages", "append", checkpoint, _outage_sink(out), available_now)
+    return _run(
+        machine_events, "machine_outages", "append", checkpoint, _outage_sink(out, compact_every), available_now
+    )
 
 
-def read_machine_outages(spark: SparkSession, out: str) -> DataFrame:
-    """Current outages: per machine, the list written by the newest batch that touched it."""
-    table = f"{out.rstrip('/')}/outages"
-    ids = batch_ids(spark, table)
-    if not ids:
+def _current_outages(spark: SparkSession, table: str, base_below: int | None = None) -> DataFrame:
+    log = read_log(spark, table, base_below=base_below)
+    if log is None:
         return spark.createDataFrame([], OUTAGE_SCHEMA)
-    log = read_batches(spark, table, ids)
+    if DELETED not in log.columns:
+        log = log.withColumn(DELETED, F.lit(False))
     newest = log.groupBy("machine_id").agg(F.max(BATCH).alias("_newest"))
-    current = log.join(newest, "machine_id").where((F.col(BATCH) == F.col("_newest")) & ~F.col(DELETED))
+    current = log.join(newest, "machine_id").where(
+        (F.col(BATCH) == F.col("_newest")) & ~F.coalesce(F.col(DELETED), F.lit(False))
+    )
     return current.select(*[F.col(f.name).cast(f.dataType) for f in OUTAGE_SCHEMA.fields])
+
+
+def read_machine_outages(spark: SparkSession, out: str) -> DataFrame:
+    """Current outages: per machine, the list written by the newest batch that touched it."""
+    return _current_outages(spark, f"{out.rstrip('/')}/outages")

@@ -15,10 +15,11 @@ Two layouts are used:
   from the newest batch that wrote it. A key whose value was withdrawn is
   written as a tombstone row flagged ``_deleted``.
 
-An upsert log grows by one folder per batch, so it is compacted now and
-then: the current table as of batch ``n`` is written under ``base_id=<n>``,
-and readers take the newest complete base plus the batches after it.
-Nothing is deleted; older folders are simply no longer read.
+A log grows by one folder per batch, so it is compacted now and then: the
+current table as of batch ``n`` (for an append-only log, all its rows) is
+written under ``base_id=<n>``, and readers take the newest complete base
+plus the batches after it. Nothing is deleted; older folders are simply no
+longer read.
 """
 
 from __future__ import annotations
@@ -82,16 +83,23 @@ def read_snapshot(spark: SparkSession, table: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(batch_folder(table, ids[-1]))
 
 
-def read_upserts(spark: SparkSession, table: str, key: list[str], schema) -> DataFrame:
-    """The current rows of an upsert log: per key, the row of the newest batch that wrote it.
+def read_log(
+    spark: SparkSession, table: str, upto: int | None = None, base_below: int | None = None
+) -> DataFrame | None:
+    """The rows of the newest complete base of ``table`` and of the batches after it.
 
-    Reads the newest compacted base, if any, and the batches written after
-    it. ``max_by`` over the batch id is a partial aggregate, so each
-    partition ships one row per key however many batches touched it.
+    Base rows carry the base's batch id in ``batch_id``. With ``upto``,
+    batches after it are left out; with ``base_below``, only bases written
+    before that batch are used (so a base being rewritten is not read).
+    None when nothing has been written.
     """
-    bases = base_ids(spark, table)
+    bases = [
+        b
+        for b in base_ids(spark, table)
+        if (upto is None or b <= upto) and (base_below is None or b < base_below)
+    ]
     since = bases[-1] if bases else -1
-    ids = [i for i in batch_ids(spark, table) if i > since]
+    ids = [i for i in batch_ids(spark, table) if i > since and (upto is None or i <= upto)]
     parts = []
     if bases:
         base = spark.read.parquet(f"{table.rstrip('/')}/{BASE}={since}")
@@ -99,10 +107,30 @@ def read_upserts(spark: SparkSession, table: str, key: list[str], schema) -> Dat
     if ids:
         parts.append(read_batches(spark, table, ids))
     if not parts:
-        return spark.createDataFrame([], schema)
+        return None
     log = parts[0]
     for p in parts[1:]:
         log = log.unionByName(p, allowMissingColumns=True)
+    return log
+
+
+def write_base(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write ``df`` as the base of ``table`` as of ``batch_id``; a replay rewrites it."""
+    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BASE}={int(batch_id)}")
+
+
+def read_upserts(
+    spark: SparkSession, table: str, key: list[str], schema, base_below: int | None = None
+) -> DataFrame:
+    """The current rows of an upsert log: per key, the row of the newest batch that wrote it.
+
+    Reads the newest compacted base, if any, and the batches written after
+    it. ``max_by`` over the batch id is a partial aggregate, so each
+    partition ships one row per key however many batches touched it.
+    """
+    log = read_log(spark, table, base_below=base_below)
+    if log is None:
+        return spark.createDataFrame([], schema)
     values = [c for c in schema.fieldNames() if c not in key]
     carried = values + ([DELETED] if DELETED in log.columns else [])
     latest = log.groupBy(*key).agg(
@@ -121,5 +149,4 @@ def compact_upserts(spark: SparkSession, table: str, key: list[str], schema, bat
     Call it after batch ``batch_id`` is written and before the next one; a
     replayed call rewrites the same base.
     """
-    current = read_upserts(spark, table, key, schema)
-    current.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BASE}={int(batch_id)}")
+    write_base(read_upserts(spark, table, key, schema, base_below=batch_id), table, batch_id)

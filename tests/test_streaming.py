@@ -146,3 +146,19 @@ def test_compacted_state_reads_only_the_newest_base_and_later_batches(spark):
     files = current.inputFiles()
     assert any("base_id=3" in f for f in files)
     assert not any(f"batch_id={i}/" in f for f in files for i in range(4))
+
+
+def test_compacted_outage_logs_give_the_batch_outages(spark):
+    feed = Landing(spark, "machine_events")
+    out, ckpt = f"{feed.root}/out", f"{feed.root}/ckpt"
+    feed.land([_me(10, 1, 0), _me(20, 1, 1)])
+    feed.land([_me(40, 1, 0), _me(15, 2, 1)])
+    feed.land([_me(30, 1, 1), _me(25, 2, 0)])  # late rows that make new adjacencies
+    feed.land([_me(35, 1, 1)])  # a later remove splits the outage found before
+    feed.land([_me(60, 2, 1), _me(70, 2, 0)])
+    S.start_machine_outages(feed.stream(), out, ckpt, compact_every=2).awaitTermination()
+    got = S.read_machine_outages(spark, out)
+    assert _sorted(got) == _sorted(ops.machine_outages(feed.all()))
+    files = got.inputFiles()
+    assert any("base_id=3" in f for f in files)
+    assert not any(f"batch_id={i}/" in f for f in files for i in range(4))
