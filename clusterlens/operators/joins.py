@@ -124,7 +124,7 @@ def interval_join(
     start: str = "start_time",
     end: str = "end_time",
     bucket_width: int = INTERVAL_BUCKET_MICROS,
-    max_span: int = MAX_BUCKETS_PER_WINDOW,
+    max_span: int | None = None,
     as_text: bool = False,
     text_chars: int = TEXT_BUCKET_CHARS,
 ) -> DataFrame:
@@ -146,7 +146,11 @@ def interval_join(
     With ``as_text`` the three times, integers, compare as their decimal
     text, character by character (``'900' > '1200'``), and are bucketed by
     ``text_order_bucket(text_chars)`` instead of by ``bucket_width``.
+    ``max_span`` defaults to ``MAX_BUCKETS_PER_WINDOW`` for numbers and
+    ``TEXT_MAX_SPAN`` for text.
     """
+    if max_span is None:
+        max_span = TEXT_MAX_SPAN if as_text else MAX_BUCKETS_PER_WINDOW
     if as_text:
         bucket = text_order_bucket(text_chars)
 
@@ -190,11 +194,7 @@ def join_event_interval(
     """
     ev = events.select("job_id", "task_index", "timestamp")
     us = usage.select("job_id", "task_index", "start_time", "end_time", *PEAK_COLUMNS)
-    return interval_join(ev, us, ["job_id", "task_index"], max_span=_span(time_as_text), as_text=time_as_text)
-
-
-def _span(time_as_text: bool) -> int:
-    return TEXT_MAX_SPAN if time_as_text else MAX_BUCKETS_PER_WINDOW
+    return interval_join(ev, us, ["job_id", "task_index"], as_text=time_as_text)
 
 
 def eviction_windows(task_events: DataFrame, task_usage: DataFrame, time_as_text: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clusterlens.functions import integer_ratio, pearson_pairs, safe_ratio
 from clusterlens.operators.filters import PEAK_COLUMNS, REQUEST_COLUMNS, filter_event_type, with_all_requests
-from clusterlens.operators.joins import MAX_BUCKETS_PER_WINDOW, TEXT_MAX_SPAN, interval_join
+from clusterlens.operators.joins import interval_join
 from clusterlens.operators.pairs import PairSeries, paired_correlations, paired_means
 from clusterlens.plans.jobs import latest_task_attributes
 from clusterlens.schemas import EVICT
@@ -62,8 +62,7 @@ def _peak_matches(task_events: DataFrame, task_usage: DataFrame, time_as_text: b
         .agg(F.count(F.lit(1)).alias("_w"))
     )
     usage = task_usage.select(*TASK, "start_time", "end_time", *PEAK_COLUMNS)
-    span = TEXT_MAX_SPAN if time_as_text else MAX_BUCKETS_PER_WINDOW
-    matched = interval_join(evictions, usage, TASK, max_span=span, as_text=time_as_text)
+    matched = interval_join(evictions, usage, TASK, as_text=time_as_text)
     matched = matched.select("_w", *PEAK_COLUMNS)
     means = task_usage.agg(*[F.avg(c).alias(f"_mean_{c}") for c in PEAK_COLUMNS])
     return matched.crossJoin(F.broadcast(means))
