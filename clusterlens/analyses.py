@@ -144,6 +144,10 @@ def eviction_share_by_scheduling_class(spark: SparkSession, folder: str) -> Data
     return plans.eviction_share_by_scheduling_class(_te(spark, folder))
 
 
+def task_endings_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    return plans.task_endings_by_priority(_te(spark, folder))
+
+
 def machine_downtime_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     return plans.machine_downtime_by_platform(_me(spark, folder))
 

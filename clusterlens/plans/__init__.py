@@ -11,6 +11,7 @@ from clusterlens.plans.jobs import (
     priority_by_scheduling_class_corrected,
     scheduling_delay_by_class,
     scheduling_delays,
+    task_endings_by_priority,
     task_machine_distribution,
     task_machine_distribution_corrected,
 )
@@ -55,6 +56,7 @@ __all__ = [
     "request_usage_per_task",
     "scheduling_delay_by_class",
     "scheduling_delays",
+    "task_endings_by_priority",
     "task_machine_distribution",
     "task_machine_distribution_corrected",
     "usage_by_priority",

@@ -14,7 +14,7 @@ from clusterlens.functions import latest, safe_ratio
 from clusterlens.operators.aggregates import mean_group_size
 from clusterlens.operators.filters import filter_event_type
 from clusterlens.operators.pairs import paired_means
-from clusterlens.schemas import AFTER_WINDOW, EVICT, SCHEDULE, SUBMIT
+from clusterlens.schemas import AFTER_WINDOW, EVICT, FAIL, FINISH, KILL, LOST, SCHEDULE, SUBMIT
 
 _ORDER = ("timestamp", "event_type")
 
@@ -105,6 +105,41 @@ def evictions_by_priority_corrected(task_events: DataFrame) -> DataFrame:
     )
 
 
+# How a task's run can end, and the event type that records it.
+TASK_ENDINGS = (("evicted", EVICT), ("failed", FAIL), ("finished", FINISH), ("killed", KILL), ("lost", LOST))
+
+
+def task_endings_by_priority(task_events: DataFrame) -> DataFrame:
+    """Per latest task priority: tasks, and how many ever ended each way, with their shares.
+
+    Widens the eviction question to every way a run ends (evicted, failed,
+    finished, killed, lost): do high-priority tasks fail or get killed less
+    often, not just evicted less often? A task counts once per ending it
+    ever had, so a task evicted and later finished counts in both. Each task
+    is reduced to one row first (latest priority, one flag per ending), all
+    partial aggregates, so a task with many events ships one row per
+    partition.
+    """
+    tasks = (
+        task_events.where(F.col("job_id").isNotNull() & F.col("task_index").isNotNull())
+        .groupBy("job_id", "task_index")
+        .agg(
+            latest("priority", *_ORDER).alias("priority"),
+            *[
+                F.max(F.coalesce(F.col("event_type") == code, F.lit(False)).cast("int")).alias(f"_{name}")
+                for name, code in TASK_ENDINGS
+            ],
+        )
+        .where(F.col("priority").isNotNull())
+    )
+    n = F.count(F.lit(1))
+    return tasks.groupBy("priority").agg(
+        n.alias("task_count"),
+        *[F.sum(f"_{name}").cast("bigint").alias(f"{name}_tasks") for name, _ in TASK_ENDINGS],
+        *[safe_ratio(F.sum(f"_{name}"), n).alias(f"{name}_share") for name, _ in TASK_ENDINGS],
+    )
+
+
 def task_machine_distribution_corrected(task_events: DataFrame) -> DataFrame:
     """Among jobs placed on some machine, the share whose events all name one machine.
 
@@ -191,6 +226,29 @@ FROM tp LEFT JOIN ev USING (job_id, task_index)
 GROUP BY tp.priority
 """
 
+TASK_ENDINGS_BY_PRIORITY_SQL = f"""
+WITH tp AS {_latest_task_sql("priority")},
+ends AS (
+  SELECT job_id, task_index,
+         max(CASE WHEN event_type = 2 THEN 1 ELSE 0 END) AS evicted,
+         max(CASE WHEN event_type = 3 THEN 1 ELSE 0 END) AS failed,
+         max(CASE WHEN event_type = 4 THEN 1 ELSE 0 END) AS finished,
+         max(CASE WHEN event_type = 5 THEN 1 ELSE 0 END) AS killed,
+         max(CASE WHEN event_type = 6 THEN 1 ELSE 0 END) AS lost
+  FROM task_events WHERE job_id IS NOT NULL AND task_index IS NOT NULL
+  GROUP BY job_id, task_index
+)
+SELECT tp.priority, count(*) AS task_count,
+       CAST(sum(evicted) AS BIGINT) AS evicted_tasks, CAST(sum(failed) AS BIGINT) AS failed_tasks,
+       CAST(sum(finished) AS BIGINT) AS finished_tasks, CAST(sum(killed) AS BIGINT) AS killed_tasks,
+       CAST(sum(lost) AS BIGINT) AS lost_tasks,
+       sum(evicted) / count(*) AS evicted_share, sum(failed) / count(*) AS failed_share,
+       sum(finished) / count(*) AS finished_share, sum(killed) / count(*) AS killed_share,
+       sum(lost) / count(*) AS lost_share
+FROM tp JOIN ends USING (job_id, task_index)
+GROUP BY tp.priority
+"""
+
 TASK_MACHINE_DISTRIBUTION_CORRECTED_SQL = """
 SELECT count(*) AS placed_jobs,
        CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE m = 1) / count(*) END AS single_machine_job_share

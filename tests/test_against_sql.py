@@ -49,6 +49,7 @@ CASES = {
         jobs.EVICTION_SHARE_BY_SCHEDULING_CLASS_SQL,
     ),
     "scheduling_delays": (A.scheduling_delays, jobs.SCHEDULING_DELAYS_SQL),
+    "task_endings_by_priority": (A.task_endings_by_priority, jobs.TASK_ENDINGS_BY_PRIORITY_SQL),
     "machine_outages": (A.machine_outages, sequences.MACHINE_OUTAGES_SQL),
     "task_latest_state": (A.task_latest_state, state.TASK_LATEST_STATE_SQL),
     "job_latest_state": (A.job_latest_state, state.JOB_LATEST_STATE_SQL),
