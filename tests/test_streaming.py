@@ -162,3 +162,18 @@ def test_compacted_outage_logs_give_the_batch_outages(spark):
     files = got.inputFiles()
     assert any("base_id=3" in f for f in files)
     assert not any(f"batch_id={i}/" in f for f in files for i in range(4))
+
+
+def test_stream_of_gzip_csv_parts(spark):
+    root = tempfile.mkdtemp(prefix="clusterlens-csv-stream-")
+    source, out, ckpt = f"{root}/source", f"{root}/out", f"{root}/ckpt"
+    first = [_me(10, 1, 0), (20, 2, 0, "q", 0.25, None)]
+    second = [_me(30, 3, 0), (40, 4, 0, None, None, 0.5)]
+    for i, rows in enumerate((first, second)):
+        df = spark.createDataFrame(rows, SCHEMAS["machine_events"]).coalesce(1)
+        df.write.option("header", "false").option("compression", "gzip").csv(f"{source}/part={i}")
+        stream = S.read_stream(spark, "machine_events", f"{source}/part=*", fmt="csv")
+        S.start_cpu_distribution(stream, out, ckpt).awaitTermination()
+    got = _sorted(S.read_cpu_distribution(spark, out))
+    assert got == _sorted(plans.cpu_distribution(spark.createDataFrame(first + second, SCHEMAS["machine_events"])))
+    assert got == sorted([(0.25, 1), (0.5, 2)], key=repr)
