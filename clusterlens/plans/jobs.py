@@ -87,17 +87,29 @@ def priority_by_scheduling_class_corrected(job_events: DataFrame, task_events: D
     )
 
 
-def evictions_by_priority_corrected(task_events: DataFrame) -> DataFrame:
-    """Per latest task priority: tasks, tasks ever evicted, and their share (zero rows kept)."""
-    tasks = (
+def _tasks_with_flags(task_events: DataFrame, attribute: str, flags: dict[str, int]) -> DataFrame:
+    """One row per task: its latest ``attribute`` and, per flag name, 1 if it ever had that event type.
+
+    Tasks with no value of ``attribute`` are left out. All partial
+    aggregates, so a task with many events ships one row per partition.
+    """
+    return (
         task_events.where(F.col("job_id").isNotNull() & F.col("task_index").isNotNull())
         .groupBy("job_id", "task_index")
         .agg(
-            latest("priority", *_ORDER).alias("priority"),
-            F.max(F.coalesce(F.col("event_type") == EVICT, F.lit(False)).cast("int")).alias("_evicted"),
+            latest(attribute, *_ORDER).alias(attribute),
+            *[
+                F.max(F.coalesce(F.col("event_type") == code, F.lit(False)).cast("int")).alias(f"_{name}")
+                for name, code in flags.items()
+            ],
         )
-        .where(F.col("priority").isNotNull())
+        .where(F.col(attribute).isNotNull())
     )
+
+
+def evictions_by_priority_corrected(task_events: DataFrame) -> DataFrame:
+    """Per latest task priority: tasks, tasks ever evicted, and their share (zero rows kept)."""
+    tasks = _tasks_with_flags(task_events, "priority", {"evicted": EVICT})
     return tasks.groupBy("priority").agg(
         F.count(F.lit(1)).alias("task_count"),
         F.sum("_evicted").cast("bigint").alias("evicted_tasks"),
@@ -116,22 +128,9 @@ def task_endings_by_priority(task_events: DataFrame) -> DataFrame:
     finished, killed, lost): do high-priority tasks fail or get killed less
     often, not just evicted less often? A task counts once per ending it
     ever had, so a task evicted and later finished counts in both. Each task
-    is reduced to one row first (latest priority, one flag per ending), all
-    partial aggregates, so a task with many events ships one row per
-    partition.
+    is reduced to one row first (latest priority, one flag per ending).
     """
-    tasks = (
-        task_events.where(F.col("job_id").isNotNull() & F.col("task_index").isNotNull())
-        .groupBy("job_id", "task_index")
-        .agg(
-            latest("priority", *_ORDER).alias("priority"),
-            *[
-                F.max(F.coalesce(F.col("event_type") == code, F.lit(False)).cast("int")).alias(f"_{name}")
-                for name, code in TASK_ENDINGS
-            ],
-        )
-        .where(F.col("priority").isNotNull())
-    )
+    tasks = _tasks_with_flags(task_events, "priority", dict(TASK_ENDINGS))
     n = F.count(F.lit(1))
     return tasks.groupBy("priority").agg(
         n.alias("task_count"),
@@ -263,15 +262,7 @@ def eviction_share_by_scheduling_class(task_events: DataFrame) -> DataFrame:
     The class-level companion of ``evictions_by_priority_corrected``: do
     latency-sensitive classes get evicted less often?
     """
-    tasks = (
-        task_events.where(F.col("job_id").isNotNull() & F.col("task_index").isNotNull())
-        .groupBy("job_id", "task_index")
-        .agg(
-            latest("task_scheduling_class", *_ORDER).alias("task_scheduling_class"),
-            F.max(F.coalesce(F.col("event_type") == EVICT, F.lit(False)).cast("int")).alias("_evicted"),
-        )
-        .where(F.col("task_scheduling_class").isNotNull())
-    )
+    tasks = _tasks_with_flags(task_events, "task_scheduling_class", {"evicted": EVICT})
     return tasks.groupBy("task_scheduling_class").agg(
         F.count(F.lit(1)).alias("task_count"),
         F.sum("_evicted").cast("bigint").alias("evicted_tasks"),
