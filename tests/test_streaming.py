@@ -177,3 +177,20 @@ def test_stream_of_gzip_csv_parts(spark):
     got = _sorted(S.read_cpu_distribution(spark, out))
     assert got == _sorted(plans.cpu_distribution(spark.createDataFrame(first + second, SCHEMAS["machine_events"])))
     assert got == sorted([(0.25, 1), (0.5, 2)], key=repr)
+
+
+def test_replayed_compaction_rewrites_the_same_base(spark):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from clusterlens.streaming.sinks import compact_upserts, read_upserts, write_batch
+
+    schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
+    table = f"{tempfile.mkdtemp(prefix='clusterlens-upserts-')}/t"
+    batches = [[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 22)]]
+    for i, rows in enumerate(batches[:3]):
+        write_batch(spark.createDataFrame(rows, schema), table, i)
+    compact_upserts(spark, table, ["k"], schema, 2)
+    compact_upserts(spark, table, ["k"], schema, 2)  # a replay of the same batch
+    write_batch(spark.createDataFrame(batches[3], schema), table, 3)
+    got = sorted(tuple(r) for r in read_upserts(spark, table, ["k"], schema).collect())
+    assert got == [(1, 11), (2, 22), (3, 30)]
