@@ -35,7 +35,7 @@ def _tu(spark, folder):
     return _t(spark, folder, "task_usage")
 
 
-# The nine questions, as the original batch job computes them.
+# The nine questions, as the classic trace reports compute them.
 
 
 def cpu_distribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Job and task analyses: job size, priority by class, evictions, placement.
 
-As-coded forms reproduce the original batch job's numbers (event rows stand
+As-coded forms give the numbers of the classic nine trace reports (event rows stand
 in for tasks, a many-to-many join weights jobs by their event counts);
 corrected forms count each job and task once with its latest attributes.
 """

@@ -1,7 +1,7 @@
 """Machine analyses: CPU capacity distribution and compute power lost to downtime.
 
-Each question has two forms. The *as-coded* form computes what the original
-batch job computes, quirks included, so that its reports can be reproduced:
+Each question has two forms. The *as-coded* form gives the numbers of the
+classic nine trace reports (``clusterlens.plans.report``), quirks included:
 it counts events rather than machines, pairs events regardless of their type
 and divides by a 29-day constant that wrapped around in 32-bit arithmetic.
 The *corrected* form answers the question as asked.
