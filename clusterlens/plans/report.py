@@ -11,8 +11,10 @@ stay distributed and only their few result lines are written, one text file
 per report directory.
 
 Run as ``python -m clusterlens.plans.report MACHINE_EVENTS JOB_EVENTS
-TASK_EVENTS TASK_USAGE OUT [--overwrite] [--strict]``; the first four are
-paths or globs of headerless CSV files (gzip or plain).
+TASK_EVENTS TASK_USAGE OUT [--overwrite] [--strict] [--staging=DIR]``; the
+first four are paths or globs of headerless CSV files (gzip or plain), and
+``DIR`` holds the temporary Parquet copies when the session names no
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -190,19 +192,27 @@ def read_text_reports(spark: SparkSession, out: str) -> DataFrame:
     return result
 
 
+USAGE = (
+    "usage: report MACHINE_EVENTS JOB_EVENTS TASK_EVENTS TASK_USAGE OUT"
+    " [--overwrite] [--strict] [--staging=DIR]"
+)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
     overwrite = "--overwrite" in args
     strict = "--strict" in args
-    paths = [a for a in args if a not in ("--overwrite", "--strict")]
-    if len(paths) != 5:
-        print(
-            "usage: report MACHINE_EVENTS JOB_EVENTS TASK_EVENTS TASK_USAGE OUT [--overwrite] [--strict]",
-            file=sys.stderr,
-        )
+    staging = [a.split("=", 1)[1] for a in args if a.startswith("--staging=")]
+    paths = [a for a in args if not a.startswith("--")]
+    flags = ("--overwrite", "--strict")
+    unknown = [a for a in args if a.startswith("--") and a not in flags and not a.startswith("--staging=")]
+    if len(paths) != 5 or unknown or len(staging) > 1 or any(not d for d in staging):
+        print(USAGE, file=sys.stderr)
         return 2
     spark = SparkSession.builder.appName("clusterlens-trace-report").getOrCreate()
-    trace_report(spark, *paths, overwrite=overwrite, strict=strict)
+    trace_report(
+        spark, *paths, overwrite=overwrite, strict=strict, staging_root=staging[0] if staging else None
+    )
     return 0
 
 

@@ -78,3 +78,16 @@ def test_staged_copies_are_removed_and_nothing_else(spark, inputs):
     trace_report(spark, *paths, out, staging_root=staging_root)
     assert os.listdir(staging_root) == ["keep.txt"]
     assert _lines(spark, out)["q5"] == EXPECTED["q5"]
+
+
+def test_command_line_writes_the_reports(spark, inputs):
+    import os
+
+    root, paths = inputs
+    staging_root = tempfile.mkdtemp(prefix="clusterlens-staging-")
+    out = f"{root}/out-d"
+    assert main([*paths, out, f"--staging={staging_root}"]) == 0
+    assert _lines(spark, out)["q1"] == EXPECTED["q1"]
+    assert os.listdir(staging_root) == []
+    assert main([*paths, out, "--staging="]) == 2
+    assert main([*paths, out, "--unknown"]) == 2
