@@ -8,7 +8,7 @@ never built. The corrected forms reduce each task to one row first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterlens.functions import integer_ratio, pearson_pairs, safe_ratio
@@ -219,9 +219,10 @@ def machine_peak_eviction_correlation(
     across machine slots between load and eviction count.
 
     A slot whose windows carry no value of a metric is left out of that
-    metric's counts, rates and correlation. The per-machine statistics run
-    over one row per slot, at most the trace length divided by the slot
-    width per machine.
+    metric's counts, rates and correlation. Loads and eviction counts are
+    partial aggregates per (machine, slot); the thresholds are one row per
+    machine, joined back to the slots, so no machine's slots are sorted
+    together.
     """
     placed = task_usage.where(F.col("machine_id").isNotNull() & F.col("start_time").isNotNull())
     load = placed.groupBy("machine_id", F.floor(F.col("start_time") / F.lit(slot)).alias("slot")).agg(
@@ -236,14 +237,17 @@ def machine_peak_eviction_correlation(
     slots = load.join(evictions, ["machine_id", "slot"], "left").withColumn(
         "evictions", F.coalesce(F.col("evictions"), F.lit(0))
     )
-    per_machine = Window.partitionBy("machine_id")
+    # Each machine's peak threshold: mean slot load plus one standard deviation.
+    # One row per machine, joined back by machine; no window sorts the slots.
+    thresholds = load.groupBy("machine_id").agg(
+        *[
+            (F.avg(f"load_{name}") + F.coalesce(F.stddev_pop(f"load_{name}"), F.lit(0.0))).alias(f"_t_{name}")
+            for name, _ in MACHINE_LOAD_METRICS
+        ]
+    )
     rows = []
-    cols = []
-    for name, _ in MACHINE_LOAD_METRICS:
-        v = F.col(f"load_{name}")
-        threshold = F.avg(v).over(per_machine) + F.coalesce(F.stddev_pop(v).over(per_machine), F.lit(0.0))
-        cols.append((v > threshold).alias(f"peak_{name}"))
-    flagged = slots.select("*", *cols)
+    cols = [(F.col(f"load_{name}") > F.col(f"_t_{name}")).alias(f"peak_{name}") for name, _ in MACHINE_LOAD_METRICS]
+    flagged = slots.join(thresholds, "machine_id").select(*slots.columns, *cols)
     aggs = []
     for name, _ in MACHINE_LOAD_METRICS:
         peak = F.coalesce(F.col(f"peak_{name}"), F.lit(False))
