@@ -89,19 +89,18 @@ def text_order_bucket(chars: int = TEXT_BUCKET_CHARS) -> Callable[[Column], Colu
     implies ``bucket(s) <= bucket(t) <= bucket(e)``. Negative integers,
     whose text starts with a minus sign, have no bucket.
 
-    One comparison per possible digit count picks the scale, so the text is
-    never built.
+    The digit count is the length of the text; the power of ten that cuts
+    or pads comes from a literal table of the nineteen BIGINT powers.
     """
+    # 10**0 .. 10**18, the powers of ten that fit a BIGINT.
+    powers = F.array(*[F.lit(10**i).cast("bigint") for i in range(19)])
 
     def bucket(c: Column) -> Column:
         v = c.cast("bigint")
-        result = F.when(v < 0, F.lit(None).cast("bigint"))
-        for digits in range(1, 19):
-            shift = digits - chars
-            scaled = F.call_function("div", v, F.lit(10**shift)) if shift > 0 else v * F.lit(10 ** (-shift))
-            result = result.when(v < F.lit(10**digits), scaled)
-        # 19 digits: every remaining non-negative BIGINT.
-        return result.otherwise(F.call_function("div", v, F.lit(10 ** (19 - chars))))
+        digits = F.length(v.cast("string"))
+        cut = F.call_function("div", v, F.element_at(powers, digits - F.lit(chars) + 1))
+        padded = v * F.element_at(powers, F.lit(chars) - digits + 1)
+        return F.when(v >= 0, F.when(digits >= chars, cut).otherwise(padded))
 
     return bucket
 
