@@ -23,7 +23,14 @@ from clusterlens.operators.filters import (
     project_columns,
     with_all_requests,
 )
-from clusterlens.operators.joins import eviction_windows, join_event_interval, join_job_tasks, join_task_usage
+from clusterlens.operators.joins import (
+    eviction_windows,
+    interval_join,
+    join_event_interval,
+    join_job_tasks,
+    join_task_usage,
+    text_order_bucket,
+)
 from clusterlens.operators.pairs import PairSeries, paired_correlations, paired_means
 from clusterlens.operators.sequences import (
     machine_outages,
@@ -55,6 +62,7 @@ __all__ = [
     "group_count_rows",
     "group_count_values",
     "group_means",
+    "interval_join",
     "job_latest_state",
     "job_task_counts",
     "join_event_interval",
@@ -76,6 +84,7 @@ __all__ = [
     "skip_first_event",
     "task_latest_state",
     "task_usage_means",
+    "text_order_bucket",
     "total_gap_per_key",
     "trim_unpaired_event",
     "with_all_requests",
