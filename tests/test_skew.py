@@ -70,3 +70,27 @@ def test_hot_task_interval_join_is_exact(spark):
         by_key.setdefault(k, []).append((s, e, tag))
     want = sorted((k, t, s, e, tag) for k, t in points for s, e, tag in by_key.get(k, []) if s <= t <= e)
     assert got == want
+
+
+def test_hot_task_text_order_join_is_exact(spark):
+    # Made-up windows and points around the 11/12/13-digit boundaries of
+    # microsecond times; task 0 holds a third of both.
+    rnd = random.Random(5)
+    five = 300_000_000
+    starts = [99_000_000_000 + i * five for i in range(40)] + [999_000_000_000 + i * five for i in range(40)]
+    starts += [2_000_000_000_000 + i * five for i in range(80)]
+    windows = [(0, s, s + five, i) for i, s in enumerate(starts)]
+    windows += [(k, rnd.choice(starts), 0, k) for k in range(1, 321)]
+    windows = [(k, s, e if e else s + five, tag) for k, s, e, tag in windows]
+    points = [(0, rnd.choice(starts) + rnd.randrange(0, five)) for _ in range(100)] + [(0, 1_000_000_000_000)]
+    points += points[:10] + [(rnd.randrange(1, 321), rnd.choice(starts) + 7) for _ in range(200)]
+    pf = spark.createDataFrame(points, "k int, timestamp bigint").repartition(8)
+    wf = spark.createDataFrame(windows, "k int, start_time bigint, end_time bigint, tag int").repartition(8)
+    got = sorted(tuple(r) for r in interval_join(pf, wf, ["k"], as_text=True).collect())
+    by_key = {}
+    for k, s, e, tag in windows:
+        by_key.setdefault(k, []).append((s, e, tag))
+    want = sorted(
+        (k, t, s, e, tag) for k, t in points for s, e, tag in by_key.get(k, []) if str(s) <= str(t) <= str(e)
+    )
+    assert got == want
