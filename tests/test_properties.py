@@ -136,3 +136,39 @@ def test_text_order_bucket_follows_text_order(spark, values, chars):
         assert got[v] == want
     ordered = sorted((v for v in values if v >= 0), key=str)
     assert [got[v] for v in ordered] == sorted(got[v] for v in ordered)
+
+
+UPSERT_BATCHES = st.lists(
+    st.lists(st.tuples(st.integers(0, 5), st.integers(0, 9), st.booleans()), max_size=6),
+    min_size=1,
+    max_size=5,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(batches=UPSERT_BATCHES, compact_at=st.sets(st.integers(0, 4), max_size=3))
+def test_upsert_log_with_compaction_equals_a_dictionary(spark, batches, compact_at):
+    import tempfile
+
+    from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+    from clusterlens.streaming.sinks import DELETED, compact_upserts, read_upserts, write_batch
+
+    schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
+    logged = StructType([*schema.fields, StructField(DELETED, BooleanType())])
+    table = f"{tempfile.mkdtemp(prefix='clusterlens-upsert-prop-')}/t"
+    model = {}
+    for i, rows in enumerate(batches):
+        last = {}
+        for k, v, deleted in rows:
+            last[k] = (v, deleted)  # one row per key and batch, as a keyed aggregation emits
+        write_batch(spark.createDataFrame([(k, v, d) for k, (v, d) in last.items()], logged), table, i)
+        for k, (v, deleted) in last.items():
+            if deleted:
+                model.pop(k, None)
+            else:
+                model[k] = v
+        if i in compact_at:
+            compact_upserts(spark, table, ["k"], schema, i)
+    got = {r["k"]: r["v"] for r in read_upserts(spark, table, ["k"], schema).collect()}
+    assert got == model
