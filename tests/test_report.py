@@ -91,3 +91,20 @@ def test_command_line_writes_the_reports(spark, inputs):
     assert os.listdir(staging_root) == []
     assert main([*paths, out, "--staging="]) == 2
     assert main([*paths, out, "--unknown"]) == 2
+
+
+def test_a_table_of_the_wrong_width_writes_no_report(spark, inputs):
+    import os
+
+    from clusterlens.sources.csv import TableWidthError
+
+    root, paths = inputs
+    # Made-up machine events with five fields per line instead of six.
+    narrow = f"{root}/narrow-machine-events"
+    write_parts(narrow, ["0,1,0,p,0.5", "10,2,0,p,0.25"], parts=1)
+    staging_root = tempfile.mkdtemp(prefix="clusterlens-staging-")
+    out = f"{root}/out-e"
+    with pytest.raises(TableWidthError):
+        trace_report(spark, f"{narrow}/part-*", *paths[1:], out, staging_root=staging_root)
+    assert not os.path.exists(out)
+    assert os.listdir(staging_root) == []
