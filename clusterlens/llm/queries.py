@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlens.llm import fingerprints, language, packing, quality, toxicity, urls
+from clusterlens.llm import decontamination, fingerprints, language, packing, quality, toxicity, urls
 from clusterlens.llm.training import fold
 
 # Sites to take or leave whatever their URL's words are.
@@ -39,6 +39,23 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprints.compare_with_next(table(spark, folder, "documents"), shuffle_partitions(spark))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, those inside a leaked benchmark passage, and the items they come from."""
+    found = decontamination.find_passages(
+        table(spark, folder, "documents"), table(spark, folder, "benchmark"), keep=["doc_id"]
+    )
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last_word"] - s["first_word"] + 1)
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+        "spans",
+    )
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language with a model that never saw a quarter of the documents.
 
