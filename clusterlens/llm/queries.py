@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlens.llm import decontamination, fingerprints, language, packing, quality, toxicity, urls
+from clusterlens.llm import decontamination, fingerprints, language, packing, quality, repeats, toxicity, urls
 from clusterlens.llm.training import fold
 
 # Sites to take or leave whatever their URL's words are.
@@ -97,3 +97,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: what is left when every string of 100 bytes that the corpus has said before is cut."""
+    found = repeats.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["size"])
+    return found.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
