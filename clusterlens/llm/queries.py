@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlens.llm import decontamination, fingerprints, language, packing, quality, repeats, toxicity, urls
+from clusterlens.llm import (
+    decontamination,
+    fingerprints,
+    language,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    toxicity,
+    urls,
+)
 from clusterlens.llm.training import fold
 
 # Sites to take or leave whatever their URL's words are.
@@ -34,6 +44,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tokenizer_file() -> str:
+    """The tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and its half-replaced copy, with the likeness to that copy and to the next document."""
     return fingerprints.compare_with_next(table(spark, folder, "documents"), shuffle_partitions(spark))
@@ -75,8 +90,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; one row per piece of a document."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return packing.pack_documents(table(spark, folder, "documents"), tokenizer)
+    return packing.pack_documents(table(spark, folder, "documents"), tokenizer_file())
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +124,9 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose three-word shingles agree to 85 percent or more; the smallest id of a group is kept."""
+    found = near_duplicates.group_near_duplicates(table(spark, folder, "documents"), words=3, similarity=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -294,12 +294,15 @@ def sort_task(length: int, parts: int, block: int = 2 << 20):
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, parts: int | None = None, crowd: int = 20_000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 100, parts: int | None = None, crowd: int = 20_000, whole_characters: bool = False
+) -> DataFrame:
     """Find and cut every repeated string of ``length`` bytes in ``docs`` (``doc_id``, ``text``).
 
     Returns the other columns of ``docs`` with ``kept`` (binary: the bytes that
-    stay, which may split a character) and ``removed`` (the maximal stretches
-    cut, as first byte and size). Null texts count as empty; texts shorter than
+    stay, which may split a character unless ``whole_characters`` keeps those
+    at the edges) and ``removed`` (the maximal stretches cut, as first byte and
+    size). Null texts count as empty; texts shorter than
     ``length`` stay whole. Ids must be unique and not null. ``parts`` defaults
     to the session's shuffle partitions; an anchor with more than ``crowd``
     different pieces is spread over all of them.
@@ -323,10 +326,19 @@ def remove_repeats(docs: DataFrame, length: int = 100, parts: int | None = None,
     kept = [c for c in docs.columns if c.lower() not in ("text", "kept", "removed", "kind", "part", "body")]
     ready = meet(docs.select(*[F.col(f"`{c}`") for c in kept], "text"), removals)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*[f"`{c}`" for c in kept]).schema)
-    return ready.mapInArrow(cut_out_task(kept), f"{schema}, kept binary, removed array<struct<start: long, size: long>>")
+    return ready.mapInArrow(cut_out_task(kept, whole_characters), f"{schema}, kept binary, removed array<struct<start: long, size: long>>")
 
 
-def cut_out_task(kept: list[str]):
+def narrow(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The part of a stretch of UTF-8 that holds whole characters only."""
+    while start < end and text[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(text) and text[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end
+
+
+def cut_out_task(kept: list[str], whole_characters: bool):
     """Step 5: take the listed stretches out of the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -344,13 +356,27 @@ def cut_out_task(kept: list[str]):
             left, removed = [], []
             for doc, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
                 a, b = np.searchsorted(spans["doc"], [doc, doc + 1])
-                own = spans[a:b]
-                edges = [0, *np.stack([own["start"], own["start"] + own["size"]], axis=1).ravel().tolist(), len(text)]
+                own = [(s, s + n) for s, n in zip(spans["start"][a:b].tolist(), spans["size"][a:b].tolist(), strict=True)]
+                if whole_characters:
+                    own = [(s, e) for s, e in (narrow(text, *x) for x in own) if e > s]
+                edges = [0, *(x for pair in own for x in pair), len(text)]
                 left.append(b"".join(text[x:y] for x, y in zip(edges[::2], edges[1::2], strict=True)))
-                removed.append([{"start": int(s["start"]), "size": int(s["size"])} for s in own])
+                removed.append([{"start": s, "size": e - s} for s, e in own])
             cut = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("size", pa.int64())])))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(left, pa.binary()), cut], [*kept, "kept", "removed"]
             )
 
     return run
+
+
+def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """Cut every repeated string of ``length`` bytes out of ``docs.text``, whole characters only.
+
+    Documents of which nothing but white space is left are dropped; those
+    without a repeat stay as they are, null and empty ones too.
+    """
+    found = remove_repeats(docs.withColumn("_text_", F.col("text")), length, whole_characters=True)
+    cut = F.size("removed") > 0
+    left = found.withColumn("text", F.when(cut, F.col("kept").cast("string")).otherwise(F.col("_text_")))
+    return left.where(~cut | F.col("text").rlike(r"\S")).select(*[F.col(f"`{c}`") for c in docs.columns])
