@@ -16,6 +16,7 @@ from clusterlens.llm import (
     decontamination,
     fingerprints,
     language,
+    main_text,
     near_duplicates,
     packing,
     quality,
@@ -130,3 +131,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose three-word shingles agree to 85 percent or more; the smallest id of a group is kept."""
     found = near_duplicates.group_near_duplicates(table(spark, folder, "documents"), words=3, similarity=85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, by a model trained on layouts filled with some of the pages' words."""
+    pages = table(spark, folder, "pages")
+    found = main_text.extract(pages, main_text.learn(pages), keep=["page_id", "url"])
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
