@@ -98,7 +98,8 @@ def compare_with_next(docs: DataFrame, parts: int, bins: int = 256, bits: int =
     The documents are taken in ascending ``doc_id``; after the last comes the
     first. Each one's edited text has its last ``floor(n / 2)`` code points
     replaced by as many from the start of the next document (or all of it).
-    Null texts count as empty; ids are expected to be unique and not null.
+    Null texts count as empty. Rows without an id come first, and rows that
+    share an id follow each other in the order of their texts.
 
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` and ``near_next``, the likeness of
@@ -120,8 +121,9 @@ def compare_with_next(docs: DataFrame, parts: int, bins: int = 256, bits: int =
 
         return pd.Series(np.searchsorted(starts, ids.to_numpy(), side="right") - 1, dtype="int32")
 
-    own = docs.withColumns({"part": range_of("doc_id"), "ahead": F.lit(0)})
-    ahead = docs.where(F.col("doc_id").isin(starts)).withColumns(
+    known = F.coalesce("doc_id", F.lit(starts[0]))
+    own = docs.withColumns({"part": range_of(known), "ahead": F.lit(0)})
+    ahead = docs.where(F.col("doc_id").isin(starts)).groupBy("doc_id").agg(F.min("text").alias("text")).withColumns(
         {"part": (range_of("doc_id") + last) % F.lit(last + 1), "ahead": F.lit(1)}
     )
     placed = own.unionByName(ahead).repartitionById(last + 1, F.col("part"))
@@ -160,4 +162,4 @@ def compare_with_next(docs: DataFrame, parts: int, bins: int = 256, bits: int =
             ]
             yield pa.RecordBatch.from_arrays(columns, schema.replace(",", "").split()[::2])
 
-    return placed.sortWithinPartitions("ahead", "doc_id").drop("part", "ahead").mapInArrow(run, schema)
+    return placed.sortWithinPartitions("ahead", "doc_id", "text").drop("part", "ahead").mapInArrow(run, schema)

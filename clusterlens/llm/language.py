@@ -57,7 +57,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: li
 
     A text that is null or has no letter is ``und`` with score 0 and is not
     accepted. Every other text gets its likeliest language and is accepted
-    unless the score is below the model's threshold.
+    unless the score is below the model's threshold. A model that had nothing
+    to learn from knows no language, so all is ``und``.
     """
     classifier, threshold = model.classifier, model.threshold
 
@@ -67,7 +68,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: li
         def work(texts):
             found = classifier.probabilities(texts, rolling)
             best, score = found.argmax(axis=1), np.clip(found.max(axis=1), 0, 1)
-            blank = np.array([not has_letter(t) for t in texts])
+            blank = np.array([classifier.classes[i] is None or not has_letter(t) for i, t in zip(best, texts, strict=True)])
             score[blank] = 0.0
             names = [UNKNOWN if b else classifier.classes[i] for i, b in zip(best, blank, strict=True)]
             return names, score, (score >= threshold) & ~blank

@@ -210,7 +210,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80,
     least ``similarity`` percent of their union. Words are what white space
     separates, with A-Z in lower case. A text of fewer words has its whole
     sequence as its one shingle; null and blank texts have none and are linked
-    with nothing. Ids must be unique and not null.
+    with nothing. Repeated rows have the same component, and so have rows
+    without an id and their copies; without such a copy it is null.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
     reachable over links. ``capacity`` is how many shingles one task compares.
@@ -229,6 +230,11 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80,
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFrame:
-    """Keep the document with the smallest id of every component of near duplicates."""
+    """Keep the document with the smallest id of every component of near duplicates.
+
+    Rows that share an id stay or go together; rows without an id stay.
+    """
     groups = group_near_duplicates(docs, words, similarity)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(
+        *[F.col(f"`{c}`") for c in docs.columns]
+    )

@@ -29,7 +29,8 @@ def score_quality(
     """Append ``score``, the probability (0 to 1) that a text's label is 1.
 
     Null and empty texts have no words and get the score of the labels'
-    share alone. A model that has seen only one label gives 1 or 0.
+    share alone. A model that has seen only one label gives 1 or 0, one that
+    has seen none 0.
     """
 
     def make():

@@ -95,7 +95,8 @@ def bucket(doc: np.ndarray, parts: int) -> np.ndarray:
 
 def bucket_column(parts: int) -> Column:
     doc = F.col("doc_id")
-    return F.pmod(doc.bitwiseXOR(F.shiftright(doc, 5)).bitwiseXOR(F.shiftright(doc, 11)), F.lit(parts)).cast("int")
+    part = F.pmod(doc.bitwiseXOR(F.shiftright(doc, 5)).bitwiseXOR(F.shiftright(doc, 11)), F.lit(parts))
+    return F.coalesce(part, F.lit(0)).cast("int")
 
 
 def spans_of(doc: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -118,13 +119,17 @@ def merge(spans: np.ndarray) -> np.ndarray:
 
 
 def settle(key: list[np.ndarray], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of the earliest of each group of equal keys, and of all others."""
+    """Indices of the earliest of each group of equal keys, and of all others.
+
+    What stands at the earliest place itself, as in a repeated row, is in neither.
+    """
     order = np.lexsort((start, doc, *key))
     new = np.zeros(len(order), dtype=bool)
     new[:1] = True
     for k in key:
         new[1:] |= k[order][1:] != k[order][:-1]
-    return order[new], order[~new]
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    return order[new], order[(doc[first] != doc[order]) | (start[first] != start[order])]
 
 
 def by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -303,7 +308,8 @@ def remove_repeats(
     stay, which may split a character unless ``whole_characters`` keeps those
     at the edges) and ``removed`` (the maximal stretches cut, as first byte and
     size). Null texts count as empty; texts shorter than
-    ``length`` stay whole. Ids must be unique and not null. ``parts`` defaults
+    ``length`` stay whole. Repeated rows count as one document, and rows without
+    an id stay whole and are compared with nothing. ``parts`` defaults
     to the session's shuffle partitions; an anchor with more than ``crowd``
     different pieces is spread over all of them.
 
@@ -311,7 +317,7 @@ def remove_repeats(
     """
     spark = docs.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     pieces = text.mapInArrow(cut_task(length, parts), MESSAGE).repartitionById(parts, F.col("part"))
     matched = pieces.mapInArrow(match_task(parts, crowd), MESSAGE).checkpoint()
 
@@ -355,7 +361,7 @@ def cut_out_task(kept: list[str], whole_characters: bool):
             batch, texts = batch.slice(first), texts[first:]
             left, removed = [], []
             for doc, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
-                a, b = np.searchsorted(spans["doc"], [doc, doc + 1])
+                a, b = (0, 0) if doc is None else np.searchsorted(spans["doc"], [doc, doc + 1])
                 own = [(s, s + n) for s, n in zip(spans["start"][a:b].tolist(), spans["size"][a:b].tolist(), strict=True)]
                 if whole_characters:
                     own = [(s, e) for s, e in (narrow(text, *x) for x in own) if e > s]

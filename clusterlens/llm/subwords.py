@@ -107,11 +107,10 @@ def train(
 ) -> SubwordClassifier:
     """Fit embeddings and softmax layer by stochastic gradient descent with a falling rate.
 
-    With one class the model predicts it; without any texts there is nothing
-    to learn, which is an error.
+    With one class the model predicts it; without any texts it predicts None.
     """
     if not texts:
-        raise ValueError("no labelled texts to learn from")
+        return SubwordClassifier(kind, [None], np.zeros((kind.buckets, 1)), np.zeros(1))
     classes = sorted(set(labels))
     target = np.searchsorted(np.array(classes), np.array(labels))
     rng = np.random.default_rng(seed)

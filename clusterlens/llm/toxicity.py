@@ -98,7 +98,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Append ``score``, the probability (0 to 1) that a text is toxic.
 
-    Null texts and texts without words get the score of the offset alone.
+    Null texts and texts without words get the score of the offset alone. A
+    model that has seen no labels gives 0.5.
     """
 
     def make():
