@@ -2,6 +2,8 @@
 
 A document's features are the distinct single words, word pairs, and pairs
 with one word skipped that it contains, hashed into ``2**bits`` coordinates.
+A long word also counts by its stem, its first ``STEM`` bytes, as insults are
+inflected and compounded freely.
 Every coordinate has its own learning rate, and the L1 penalty keeps a weight
 at exactly zero until the evidence for it outweighs the penalty. What remains
 is a few thousand weights, small enough to ship to every task.
@@ -17,6 +19,8 @@ from pyspark.sql import DataFrame
 from clusterlens.llm.text import ALPHANUMERIC, BASE, Chunk, RollingHash, Words, append, mix
 from clusterlens.llm.training import labelled_sample
 
+STEM = 4
+
 
 @dataclass
 class SparseWeights:
@@ -42,9 +46,11 @@ class SparseWeights:
 
 
 def features(texts: list[bytes | None], bits: int, rolling: RollingHash) -> tuple[np.ndarray, np.ndarray]:
-    """(coordinate, document) of every word, word pair and skipping pair, repeats included."""
+    """(coordinate, document) of every word, stem, word pair and skipping pair, repeats included."""
     words = Words(Chunk(texts), ALPHANUMERIC, rolling)
-    found, docs = [words.hash], [words.doc]
+    long = np.flatnonzero(words.end - words.start > STEM)
+    stems = mix(rolling.spans(words.sums, words.start[long], words.start[long] + STEM) + np.uint64(1))
+    found, docs = [words.hash, stems], [words.doc, words.doc[long]]
     for gap in (1, 2):
         same = np.flatnonzero(words.doc[gap:] == words.doc[:-gap])
         found.append(mix(words.hash[same] * np.uint64(BASE) + words.hash[same + gap] + np.uint64(gap)))
@@ -56,7 +62,7 @@ def fit(
     texts: list[bytes],
     labels: list[int],
     bits: int = 18,
-    alpha: float = 1.0,
+    alpha: float = 2.0,
     beta: float = 1.0,
     l1: float = 6.0,
     l2: float = 0.1,
