@@ -219,7 +219,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80,
     signed = sign(docs, words).checkpoint()
     sets = signed.where("same is not null").groupBy("same", "signature", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     sets = sets.checkpoint()
-    families = components(family_links(sets, similarity)).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    families = components(family_links(sets.where("doc_id is not null"), similarity)).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
     members = sets.select("doc_id", "n_shingles").join(families, "doc_id")
     linked = components(confirmed_links(docs, members, words, similarity, capacity)).withColumnRenamed("node", "doc_id")
     joined = sets.select("same", "doc_id").join(linked, "doc_id", "left")
