@@ -39,7 +39,7 @@ from clusterlens.streaming.sinks import (
     write_batch,
 )
 
-LATENESS = "3 days"
+HOUR_MICROS = 3_600_000_000
 
 # Upsert logs are compacted into a base after every this many batches.
 COMPACT_EVERY = 20
@@ -140,19 +140,16 @@ HOURLY_SCHEMA = StructType(
 )
 
 
-def task_events_per_hour_stream(task_events: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Hourly counts keyed by an event-time window, so the watermark can retire old hours.
+def task_events_per_hour_stream(task_events: DataFrame) -> DataFrame:
+    """Task events per hour of trace time and event type, however late they arrive.
 
-    Trace times are microsecond offsets; read as microseconds since the
-    epoch they give hour windows aligned at offset 0. Rows marked "after the
-    trace" carry no time and are left out.
+    An hour can change until the stream ends, so none is ever retired: the
+    state has one row per hour and event type of the trace. Rows marked "after
+    the trace" carry no time and are left out.
     """
     timed = task_events.where(F.col("timestamp").isNotNull() & (F.col("timestamp") != F.lit(AFTER_WINDOW)))
-    timed = timed.withColumn("_event_time", F.timestamp_micros("timestamp")).withWatermark("_event_time", lateness)
-    counts = timed.groupBy(F.window("_event_time", "1 hour").alias("_w"), "event_type").agg(
-        F.count(F.lit(1)).alias("event_count")
-    )
-    return counts.select(F.unix_micros(F.col("_w.start")).alias("window_start"), "event_type", "event_count")
+    start = F.col("timestamp") - F.col("timestamp") % F.lit(HOUR_MICROS)
+    return timed.groupBy(start.alias("window_start"), "event_type").agg(F.count(F.lit(1)).alias("event_count"))
 
 
 def start_task_events_per_hour(

@@ -110,6 +110,20 @@ def test_hourly_counts_include_rows_days_late(spark):
     assert got == sorted([(0, 0, 2), (30 * hour, 0, 1), (50 * hour, 1, 1)], key=repr)
 
 
+def test_hourly_counts_do_not_depend_on_how_the_stream_is_cut(spark):
+    hour = 3_600_000_000
+    rows = [_te(t * hour + 9, 1, i, 1, i % 2, 0) for i, t in enumerate((690, 3, 3, 400, 0, 690, 3, 120))]
+    expected = sorted([(690, 0, 1), (690, 1, 1), (3, 1, 1), (3, 0, 2), (400, 1, 1), (0, 0, 1), (120, 1, 1)])
+    for cuts in ((1, 2), (4, 7)):
+        feed = Landing(spark, "task_events")
+        out, ckpt = f"{feed.root}/out", f"{feed.root}/ckpt"
+        for a, b in zip((0, *cuts), (*cuts, len(rows))):
+            feed.land(rows[a:b])
+            S.start_task_events_per_hour(feed.stream(), out, ckpt).awaitTermination()
+        got = sorted(tuple(r) for r in S.read_task_events_per_hour(spark, out).collect())
+        assert got == sorted((h * hour, e, n) for h, e, n in expected)
+
+
 def test_usage_pairs_complete_in_either_order(spark):
     events = Landing(spark, "task_events")
     usage = Landing(spark, "task_usage")
