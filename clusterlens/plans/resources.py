@@ -16,7 +16,7 @@ from clusterlens.operators.filters import PEAK_COLUMNS, REQUEST_COLUMNS, filter_
 from clusterlens.operators.joins import interval_join
 from clusterlens.operators.pairs import PairSeries, paired_correlations, paired_means
 from clusterlens.plans.jobs import latest_task_attributes
-from clusterlens.schemas import EVICT
+from clusterlens.schemas import AFTER_WINDOW, EVICT
 
 TASK = ["job_id", "task_index"]
 
@@ -208,32 +208,44 @@ def machine_peak_eviction_correlation(
 ) -> DataFrame:
     """Do machine-wide usage peaks coincide with evictions on that machine?
 
-    Machine load per slot is the sum, over the task windows that start in
-    that slot on that machine, of the CPU rate (and assigned memory). A
-    slot is a peak when its load exceeds the machine's mean slot load by
-    more than one standard deviation. Evictions are counted per (machine,
-    slot) from the eviction events that name a machine.
-
-    One row per metric: machine slots with usage, peak slots, evictions in
-    peak and other slots, evictions per slot in each, and the correlation
-    across machine slots between load and eviction count.
-
-    A slot whose windows carry no value of a metric is left out of that
-    metric's counts, rates and correlation. Loads and eviction counts are
+    Machine load per slot is the mean over the slot of the CPU rate (and
+    assigned memory) in use: every task window counts for the part of the slot
+    that it covers, so a task restarted within a slot is not counted twice. A
+    slot is a peak when its load exceeds the machine's mean slot load by more
+    than one standard deviation. An eviction ends the load of its own task, so
+    each is set against the slot before its own, the last full one before it.
+
+    One row per metric: machine slots, peak slots, evictions after peak and
+    other slots, evictions per slot in each, and the correlation across machine
+    slots between load and the number of evictions that follow.
+
+    Evictions in the trace's first slot have none before them and are left out.
+    Slots that an eviction follows count as idle if no window covers them. A
+    slot whose windows carry no value of a metric is left out of that metric's
+    counts, rates and correlation. Loads and eviction counts are
     partial aggregates per (machine, slot); the thresholds are one row per
     machine, joined back to the slots, so no machine's slots are sorted
     together.
     """
-    placed = task_usage.where(F.col("machine_id").isNotNull() & F.col("start_time").isNotNull())
-    load = placed.groupBy("machine_id", F.floor(F.col("start_time") / F.lit(slot)).alias("slot")).agg(
-        *[F.sum(c).alias(f"load_{name}") for name, c in MACHINE_LOAD_METRICS]
+    first, last = F.floor(F.col("start_time") / F.lit(slot)), F.floor((F.col("end_time") - 1) / F.lit(slot))
+    placed = task_usage.where("machine_id is not null and end_time > start_time").select(
+        "machine_id", "start_time", "end_time", *[c for _, c in MACHINE_LOAD_METRICS], F.explode(F.sequence(first, last)).alias("slot")
+    )
+    begin = F.col("slot") * F.lit(slot)
+    share = (F.least("end_time", begin + slot) - F.greatest("start_time", begin)) / F.lit(slot)
+    load = placed.groupBy("machine_id", "slot").agg(
+        *[F.sum(F.col(c) * share).alias(f"load_{name}") for name, c in MACHINE_LOAD_METRICS]
     )
     evictions = (
         filter_event_type(task_events, EVICT)
-        .where(F.col("machine_id").isNotNull() & F.col("timestamp").isNotNull())
-        .groupBy("machine_id", F.floor(F.col("timestamp") / F.lit(slot)).alias("slot"))
+        .where(F.col("machine_id").isNotNull() & F.col("timestamp").between(slot, AFTER_WINDOW - 1))
+        .groupBy("machine_id", (F.floor(F.col("timestamp") / F.lit(slot)) - 1).alias("slot"))
         .agg(F.count(F.lit(1)).alias("evictions"))
     )
+    idle = evictions.join(load, ["machine_id", "slot"], "left_anti").select(
+        "machine_id", "slot", *[F.lit(0.0).alias(f"load_{name}") for name, _ in MACHINE_LOAD_METRICS]
+    )
+    load = load.unionByName(idle)
     slots = load.join(evictions, ["machine_id", "slot"], "left").withColumn(
         "evictions", F.coalesce(F.col("evictions"), F.lit(0))
     )

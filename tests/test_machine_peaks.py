@@ -9,35 +9,52 @@ from clusterlens.plans.resources import MACHINE_LOAD_METRICS, SLOT_MICROS, machi
 
 S = SLOT_MICROS
 
-# Made-up usage windows: (machine_id, start_time, mean_cpu_usage_rate, assigned_memory_usage).
-# Machine 1 has one busy slot among quiet ones, machine 2 a single slot, machine 3
-# a slot with only null values, and one window has no machine.
+# Made-up usage windows: (machine_id, start, end, mean_cpu_usage_rate, assigned_memory_usage).
+# On machine 1 a task is restarted within slot 3: two windows that cover half of
+# it each, with the same rate. Machine 2 has one slot, machine 3 a slot with only
+# null values, and one window has no machine.
 USAGE = [
-    (1, 0 * S + 5, 1.0, 0.5),
-    (1, 1 * S + 7, 0.5, 0.25),
-    (1, 1 * S + 9, 0.5, 0.25),
-    (1, 2 * S, 1.0, 0.5),
-    (1, 3 * S + 1, 6.0, 4.0),
-    (1, 3 * S + 2, 4.0, None),
-    (1, 4 * S, 1.0, 0.5),
-    (2, 0, 2.0, 1.0),
-    (3, 0, None, None),
-    (3, 1 * S, 1.0, 2.0),
-    (3, 2 * S, 1.0, 2.0),
-    (3, 3 * S, 3.0, 0.25),
-    (None, 3 * S, 9.0, 9.0),
+    (1, 0, S, 1.0, 0.5),
+    (1, S, 2 * S, 1.0, 0.5),
+    (1, 2 * S, 3 * S, 8.0, 4.0),
+    (1, 3 * S, 3 * S + S // 2, 2.0, 1.0),
+    (1, 3 * S + S // 2, 4 * S, 2.0, 1.0),
+    (1, 4 * S + S // 4, 5 * S + S // 4, 4.0, None),
+    (2, 0, S, 2.0, 1.0),
+    (3, 0, S, None, None),
+    (3, S, 2 * S, 1.0, 2.0),
+    (3, 2 * S, 3 * S, 1.0, 2.0),
+    (3, 3 * S, 4 * S, 3.0, 0.25),
+    (None, 3 * S, 4 * S, 9.0, 9.0),
 ]
+# Mean load of every slot, by hand: machine and slot -> CPU rate, memory.
+LOADS = {
+    (1, 0): (1.0, 0.5),
+    (1, 1): (1.0, 0.5),
+    (1, 2): (8.0, 4.0),
+    (1, 3): (2.0, 1.0),
+    (1, 4): (3.0, None),
+    (1, 5): (1.0, None),
+    (1, 8): (0.0, 0.0),
+    (2, 0): (2.0, 1.0),
+    (3, 0): (None, None),
+    (3, 1): (1.0, 2.0),
+    (3, 2): (1.0, 2.0),
+    (3, 3): (3.0, 0.25),
+}
 
 # Made-up task events: (machine_id, timestamp, event_type); type 2 is an eviction.
 EVENTS = [
     (1, 3 * S + 10, 2),
     (1, 3 * S + 11, 2),
-    (1, 0 * S + 1, 2),
-    (1, 0 * S + 1, 1),
+    (1, S + 1, 2),
+    (1, S + 1, 1),
     (1, 9 * S, 2),
     (2, 5, 2),
-    (3, 0 + 3, 2),
-    (3, 3 * S + 4, 2),
+    (2, S + 5, 2),
+    (2, 2**63 - 1, 2),
+    (3, S + 3, 2),
+    (3, 4 * S + 4, 2),
     (None, 3 * S, 2),
     (3, None, 2),
 ]
@@ -57,19 +74,11 @@ def _pearson(xs, ys):
 def _brute():
     evictions = defaultdict(int)
     for m, t, e in EVENTS:
-        if m is not None and t is not None and e == 2:
-            evictions[(m, t // S)] += 1
+        if m is not None and t is not None and e == 2 and S <= t < 2**63 - 1:
+            evictions[(m, t // S - 1)] += 1
     out = {}
     for i, (name, _) in enumerate(MACHINE_LOAD_METRICS):
-        loads = defaultdict(list)
-        for row in USAGE:
-            m, start = row[0], row[1]
-            if m is not None:
-                loads[(m, start // S)].append(row[2 + i])
-        slot_load = {}
-        for key, values in loads.items():
-            present = [v for v in values if v is not None]
-            slot_load[key] = sum(present) if present else None
+        slot_load = {key: own[i] for key, own in LOADS.items()}
         by_machine = defaultdict(list)
         for (m, _), v in slot_load.items():
             if v is not None:
@@ -115,7 +124,7 @@ def _close(a, b):
 
 def test_machine_peaks_match_brute_force(spark):
     usage = spark.createDataFrame(
-        USAGE, "machine_id bigint, start_time bigint, mean_cpu_usage_rate double, assigned_memory_usage double"
+        USAGE, "machine_id bigint, start_time bigint, end_time bigint, mean_cpu_usage_rate double, assigned_memory_usage double"
     )
     events = spark.createDataFrame(EVENTS, "machine_id bigint, timestamp bigint, event_type int")
     got = {r["metric"]: r for r in machine_peak_eviction_correlation(events, usage).collect()}
@@ -127,5 +136,5 @@ def test_machine_peaks_match_brute_force(spark):
         assert _close(g["peak_eviction_rate"], row[4]), name
         assert _close(g["off_peak_eviction_rate"], row[5]), name
         assert _close(g["load_eviction_correlation"], row[6]), name
-    # The busy slot of machine 1 is a CPU peak and holds its two evictions there.
+    # The busy slot of machine 1 is a CPU peak, and two evictions follow it.
     assert got["cpu"]["peak_slots"] >= 1 and got["cpu"]["peak_evictions"] >= 2
