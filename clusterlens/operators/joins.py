@@ -22,8 +22,17 @@ from pyspark.sql import functions as F
 from clusterlens.operators.filters import PEAK_COLUMNS, REQUEST_COLUMNS, filter_event_type
 
 
-def join_job_tasks(job_events: DataFrame, task_events: DataFrame) -> DataFrame:
-    """Every job event paired with every task event of the same non-null job."""
+# A job with more task events than this is joined in parts of about this size.
+PART_ROWS = 1_000_000
+
+
+def join_job_tasks(job_events: DataFrame, task_events: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """Every job event paired with every task event of the same non-null job.
+
+    The task events of a large job are dealt into parts by task, and only such
+    a job's own events are repeated for each part. The list of large jobs has
+    at most one row per ``part_rows`` task events, so it is broadcast.
+    """
     jobs = job_events.select(
         "job_id",
         F.col("timestamp").alias("job_timestamp"),
@@ -37,7 +46,12 @@ def join_job_tasks(job_events: DataFrame, task_events: DataFrame) -> DataFrame:
         F.col("event_type").alias("task_event_type"),
         "priority",
     )
-    joined = jobs.join(tasks, "job_id", "inner")
+    parts = F.ceil(F.count(F.lit(1)) / part_rows).cast("int").alias("_parts")
+    large = F.broadcast(task_events.groupBy("job_id").agg(parts).where("_parts > 1 and job_id is not null"))
+    jobs, tasks = jobs.join(large, "job_id", "left"), tasks.join(large, "job_id", "left")
+    every = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
+    own = F.coalesce(F.pmod(F.xxhash64("task_index", "task_timestamp"), F.col("_parts")).cast("int"), F.lit(0))
+    joined = jobs.withColumn("_part", F.explode(every)).join(tasks.withColumn("_part", own), ["job_id", "_part"], "inner")
     return joined.select(
         "job_id",
         "job_timestamp",

@@ -175,7 +175,7 @@ def machine_outages(machine_events: DataFrame, window: int = TRACE_WINDOW_MICROS
         remove.alias("remove_time"),
         add.alias("add_time"),
         (add - remove).alias("downtime"),
-    ).dropDuplicates(["machine_id", "remove_time", "add_time"])
+    ).distinct()
 
 
 _NUMBERED_SQL = """

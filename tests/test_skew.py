@@ -6,8 +6,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from clusterlens.operators.joins import interval_join
-from clusterlens.operators.sequences import sequenced, total_gap_per_key
+from clusterlens.operators.joins import interval_join, join_job_tasks
+from clusterlens.operators.sequences import machine_outages, sequenced, total_gap_per_key
 
 HOUR = 3_600_000_000
 MACHINE_SCHEMA = "timestamp bigint, machine_id bigint, event_type int, platform string, cpu double, memory double"
@@ -94,3 +94,28 @@ def test_hot_task_text_order_join_is_exact(spark):
         (k, t, s, e, tag) for k, t in points for s, e, tag in by_key.get(k, []) if str(s) <= str(t) <= str(e)
     )
     assert got == want
+
+
+def test_hot_job_is_joined_in_parts(spark):
+    # Made-up events: job 0 holds a third of all task events.
+    jobs = spark.range(200).selectExpr("id % 100 as job_id", "id as timestamp", "0 as event_type", "1 as job_scheduling_class")
+    tasks = spark.range(3000).selectExpr(
+        "if(id < 1000, 0L, id % 100) as job_id", "cast(id as int) as task_index", "id as timestamp", "1 as event_type", "2 as priority"
+    )
+    keys = ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.autoBroadcastJoinThreshold")
+    before = [spark.conf.get(k) for k in keys]
+    for key, value in zip(keys, ("false", "-1")):
+        spark.conf.set(key, value)
+    try:
+        split, whole = join_job_tasks(jobs, tasks, part_rows=200), join_job_tasks(jobs, tasks)
+        assert split.exceptAll(whole).isEmpty() and whole.exceptAll(split).isEmpty() and split.count() == 6000
+        hot = split.where("job_id = 0").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        for key, value in zip(keys, before):
+            spark.conf.set(key, value)
+    assert hot > 1
+
+
+def test_outages_can_be_compared_with_other_tables(spark):
+    outages = machine_outages(spark.createDataFrame(_machine_events(), MACHINE_SCHEMA))
+    assert outages.exceptAll(outages).isEmpty()
