@@ -81,9 +81,14 @@ def priority_by_scheduling_class_corrected(job_events: DataFrame, task_events: D
     tasks = latest_task_attributes(task_events, "task_scheduling_class", "priority").where(
         F.col("task_scheduling_class").isNotNull()
     )
-    joined = tasks.join(jobs, "job_id", "inner")
-    return joined.groupBy("job_scheduling_class", "task_scheduling_class").agg(
-        F.count(F.lit(1)).alias("task_count"), F.avg("priority").alias("avg_priority")
+    # A job's tasks become one row per task class before they meet the job.
+    per_job = tasks.groupBy("job_id", "task_scheduling_class").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("priority").alias("_sum"), F.count("priority").alias("_known")
+    )
+    return (
+        per_job.join(jobs, "job_id", "inner")
+        .groupBy("job_scheduling_class", "task_scheduling_class")
+        .agg(F.sum("_n").alias("task_count"), safe_ratio(F.sum("_sum"), F.sum("_known")).alias("avg_priority"))
     )
 
 
@@ -156,17 +161,15 @@ def task_machine_distribution_corrected(task_events: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_tasks_per_job(task_events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct tasks per job with HyperLogLog++ (relative standard deviation ``relative_sd``).
+def approx_distinct_tasks_per_job(task_events: DataFrame, registers_log2: int = 14) -> DataFrame:
+    """Approximate distinct tasks per job with a HyperLogLog sketch of ``2**registers_log2`` registers.
 
-    The sketch is a fixed-size partial aggregate, so a job with 10**8 tasks
-    costs the same shuffle as a job with ten.
+    The sketch lists its values while they are few, so small jobs are counted
+    almost exactly in a few bytes, and its size is bounded for the largest.
     """
-    return (
-        task_events.where(F.col("job_id").isNotNull())
-        .groupBy("job_id")
-        .agg(F.approx_count_distinct("task_index", rsd=relative_sd).alias("approx_task_count"))
-    )
+    sketch = F.hll_sketch_agg("task_index", registers_log2)
+    counted = task_events.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(sketch.alias("_s"))
+    return counted.select("job_id", F.coalesce(F.hll_sketch_estimate("_s"), F.lit(0)).alias("approx_task_count"))
 
 
 AVG_TASKS_PER_JOB_SQL = """
@@ -273,9 +276,9 @@ def eviction_share_by_scheduling_class(task_events: DataFrame) -> DataFrame:
 def scheduling_delays(task_events: DataFrame) -> DataFrame:
     """Per task: its first submission, its first scheduling after it, and the delay between.
 
-    Tasks submitted at time 0 were already waiting or running when the trace
-    began, and a scheduling at the "after the trace" marker never happened
-    inside it; both are left out, as are tasks never scheduled.
+    A submission at time 0 happened before the trace began, so it is passed
+    over for the next one inside the trace. A scheduling at the "after the
+    trace" marker never happened inside it. Tasks without both are left out.
     """
     keyed = task_events.where(F.col("job_id").isNotNull() & F.col("task_index").isNotNull())
     firsts = keyed.groupBy("job_id", "task_index").agg(

@@ -6,8 +6,10 @@ import bisect
 import math
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from clusterlens import analyses as A
-from clusterlens.plans.jobs import SCHEDULING_DELAYS_SQL
+from clusterlens.plans.jobs import SCHEDULING_DELAYS_SQL, approx_distinct_tasks_per_job
 from tests.conftest import duck_for
 
 
@@ -31,6 +33,16 @@ def test_approx_distinct_tasks_within_five_percent(spark, sf001):
         assert abs(got[job] - n) <= 0.05 * n, (job, got[job], n)
 
 
+def test_distinct_tasks_of_many_small_jobs_one_large_and_one_without_tasks(spark):
+    small = spark.range(300_000).selectExpr("id % 30000 as job_id", "cast(id div 30000 as int) as task_index")
+    large = spark.range(200_000).selectExpr("50000L as job_id", "cast(id as int) as task_index")
+    none = spark.range(3).selectExpr("60000L as job_id", "cast(null as int) as task_index")
+    found = approx_distinct_tasks_per_job(small.unionByName(large).unionByName(none))
+    exact = F.expr("case when job_id = 50000 then 200000 when job_id = 60000 then 0 else 10 end")
+    assert found.count() == 30_002
+    assert found.where(F.abs(F.col("approx_task_count") - exact) > 0.05 * exact).collect() == []
+
+
 def test_usage_quantiles_rank_error(spark, sf001):
     con = duck_for(sf001)
     rows = con.execute("""
