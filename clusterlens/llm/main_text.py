@@ -122,8 +122,10 @@ def train(sentences: list[str], pages: int = 2400, epochs: int = 4, batch: int =
 
 
 def learn(pages: DataFrame, sample: int = 100, html: str = "html") -> PageModel:
-    """Train on layouts filled with the text of ``sample`` pages, drawn by a hash of their HTML."""
-    some = pages.select(html).where(f"`{html}` is not null").orderBy(F.xxhash64(html), html).limit(sample).collect()
+    """Train on layouts filled with the text of about ``sample`` pages, drawn by a hash of their HTML."""
+    rate = sample / max(1, pages.count())
+    drawn = F.pmod(F.xxhash64(html), F.lit(1_000_000_000)) < rate * 1_000_000_000
+    some = pages.where(drawn & F.col(html).isNotNull()).select(html).limit(10 * sample).collect()
     texts = [b.text[:2000] for row in some for b in blocks_of(row[0])]
     return train([s.strip() for t in texts for s in t.split(". ") if s.strip()])
 
