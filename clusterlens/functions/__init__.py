@@ -13,6 +13,7 @@ from clusterlens.functions.columns import (
     integer_ratio,
     latest,
     latest_struct,
+    parse_number,
     safe_ratio,
 )
 from clusterlens.functions.stats import pearson_from_sums, pearson_pairs
@@ -26,6 +27,7 @@ __all__ = [
     "integer_ratio",
     "latest",
     "latest_struct",
+    "parse_number",
     "pearson_from_sums",
     "pearson_pairs",
     "safe_ratio",

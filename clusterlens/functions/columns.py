@@ -12,22 +12,23 @@ def _col(c) -> Column:
 
 def cast_long(c, strict: bool = False) -> Column:
     """Text or number to BIGINT; unparsable text is null, or an error when strict."""
-    return _cast(_col(c), "bigint", strict)
+    return parse_number(c, "bigint", strict)
 
 
 def cast_double(c, strict: bool = False) -> Column:
     """Text or number to DOUBLE; unparsable text is null, or an error when strict."""
-    return _cast(_col(c), "double", strict)
+    return parse_number(c, "double", strict)
 
 
-def _cast(c: Column, kind: str, strict: bool) -> Column:
-    typed = c.try_cast(kind)
+def parse_number(c, kind: str, strict: bool = False, name: str = "value") -> Column:
+    """Text or number to the numeric type ``kind``; when strict, the error on bad text mentions ``name``."""
+    value = _col(c)
+    typed = value.try_cast(kind)
     if not strict:
         return typed
-    bad = c.isNotNull() & typed.isNull()
-    return F.when(bad, F.raise_error(F.concat(F.lit(f"not a {kind}: "), c.cast("string"))).cast(kind)).otherwise(
-        typed
-    )
+    bad = value.isNotNull() & typed.isNull()
+    message = F.concat(F.lit(f"unparsable {name}, not a {kind}: "), value.cast("string"))
+    return F.when(bad, F.raise_error(message).cast(kind)).otherwise(typed)
 
 
 # Beyond this magnitude a double holds no fraction, so flooring changes nothing

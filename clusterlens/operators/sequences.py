@@ -130,17 +130,46 @@ def pair_event_gaps(machine_events: DataFrame) -> DataFrame:
     )
 
 
-def total_gap_per_key(machine_events: DataFrame, divisor: int = WRAPPED_WINDOW_MICROS) -> DataFrame:
+def total_gap_per_key(
+    machine_events: DataFrame, divisor: int = WRAPPED_WINDOW_MICROS, bucket_width: int = SEQUENCE_BUCKET_MICROS
+) -> DataFrame:
     """Per machine: its events, the sum of its pair gaps (0 without a pair) and that sum ``div divisor``.
 
     Gaps are non-negative and the pairs do not overlap, so the sum never
     exceeds the machine's time span and cannot overflow a BIGINT.
+
+    Whether an event opens a pair depends on the number of events before its
+    time bucket. So each bucket sums its gaps after odd and after even places,
+    and the machine's few bucket rows settle which of the two sums counts.
     """
-    numbered = numbered_events(machine_events)
-    gap = F.when(F.col("rn") % 2 == 0, F.col("next_timestamp") - F.col("timestamp"))
-    per_machine = numbered.groupBy("machine_id").agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.coalesce(F.sum(gap), F.lit(0).cast("bigint")).alias("total_gap"),
+    bucket_w = Window.partitionBy("machine_id", "_b").orderBy("timestamp")
+    timed = machine_events.where(F.col("timestamp").isNotNull()).select(
+        "machine_id", "timestamp", F.call_function("div", F.col("timestamp"), F.lit(bucket_width)).alias("_b")
+    )
+    local = timed.select(
+        "machine_id",
+        "_b",
+        "timestamp",
+        (F.row_number().over(bucket_w) % 2 == 0).alias("_even"),
+        (F.lead("timestamp").over(bucket_w) - F.col("timestamp")).alias("_gap"),
+    )
+    buckets = local.groupBy("machine_id", "_b").agg(
+        F.count(F.lit(1)).alias("_c"),
+        F.min("timestamp").alias("_first"),
+        F.max("timestamp").alias("_last"),
+        F.sum(F.when(F.col("_even"), F.col("_gap"))).alias("_after_even"),
+        F.sum(F.when(~F.col("_even"), F.col("_gap"))).alias("_after_odd"),
+    )
+    machine_w = Window.partitionBy("machine_id").orderBy("_b")
+    placed = buckets.select(
+        "*", F.sum("_c").over(machine_w).alias("_upto"), F.lead("_first").over(machine_w).alias("_next")
+    )
+    inside = F.when((F.col("_upto") - F.col("_c")) % 2 == 0, F.col("_after_even")).otherwise(F.col("_after_odd"))
+    across = F.when(F.col("_upto") % 2 == 0, F.col("_next") - F.col("_last"))
+    zero = F.lit(0).cast("bigint")
+    per_machine = placed.groupBy("machine_id").agg(
+        F.sum("_c").alias("event_count"),
+        F.sum(F.coalesce(inside, zero) + F.coalesce(across, zero)).alias("total_gap"),
     )
     return per_machine.withColumn("scaled_gap", integer_ratio("total_gap", F.lit(divisor)))
 

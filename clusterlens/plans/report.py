@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from clusterlens.functions import format_row, format_summary
 from clusterlens.plans import jobs, machines, resources
 from clusterlens.sources.csv import read_trace_csv
+from clusterlens.storage import checkpoint_root
 
 REPORTS = ("q1", "q2", "q3", "q4", "q5", "q6", "q7", "q8", "q9")
 
@@ -110,11 +111,6 @@ def write_text_report(lines: DataFrame, path: str, overwrite: bool = False) -> N
     lines.orderBy("line_number").select("line").coalesce(1).write.mode(mode).text(path)
 
 
-def _shared_folder(spark: SparkSession) -> str | None:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/") if root else None
-
-
 def _remove(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -143,7 +139,9 @@ def trace_report(
     ``staging_root`` (by default the session's ``spark.checkpoint.dir``), and
     the reports scan those columnar copies with column pruning. That fresh
     folder, and only it, is removed at the end. With no staging root the
-    reports read the CSV files directly.
+    reports read the CSV files directly, after a pass that checks every line's
+    width. Either way a line of the wrong width stops the job before the first
+    report is written.
     """
     targets = [f"{out.rstrip('/')}/{q}" for q in REPORTS]
     if not overwrite:
@@ -156,12 +154,12 @@ def trace_report(
         ("task_events", task_events),
         ("task_usage", task_usage),
     )
-    root = staging_root.rstrip("/") if staging_root else _shared_folder(spark)
+    root = staging_root.rstrip("/") if staging_root else checkpoint_root(spark)
     staging = f"{root}/clusterlens-report-{uuid.uuid4().hex}" if root else None
     try:
         tables = []
         for name, path in sources:
-            table = read_trace_csv(spark, name, path, strict=strict)
+            table = read_trace_csv(spark, name, path, strict=strict, check_lines=staging is None)
             if staging is not None:
                 table.write.mode("errorifexists").parquet(f"{staging}/{name}")
                 table = spark.read.schema(table.schema).parquet(f"{staging}/{name}")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from clusterlens.functions import parse_number
 from clusterlens.schemas import SCHEMAS
 
 _CORRUPT = "_corrupt_record"
@@ -44,15 +45,10 @@ def scan_csv(spark: SparkSession, path: str, width: int | None = None) -> DataFr
     return reader.schema(_text_schema(width)).csv(path)
 
 
-def _parse(text: Column, target, name: str, strict: bool) -> Column:
-    if isinstance(target, StringType):
-        return text.alias(name)
-    typed = text.try_cast(target)
-    if strict:
-        bad = text.isNotNull() & typed.isNull()
-        message = F.concat(F.lit(f"unparsable value for {name}: "), text)
-        typed = F.when(bad, F.raise_error(message).cast(target)).otherwise(typed)
-    return typed.alias(name)
+def _parse(text: Column, field: StructField, strict: bool) -> Column:
+    if isinstance(field.dataType, StringType):
+        return text.alias(field.name)
+    return parse_number(text, field.dataType.simpleString(), strict, field.name).alias(field.name)
 
 
 def read_trace_csv(
@@ -61,6 +57,7 @@ def read_trace_csv(
     path: str,
     strict: bool = False,
     check_width: bool = True,
+    check_lines: bool = False,
 ) -> DataFrame:
     """Read a trace table from headerless CSV files, binding fields by position.
 
@@ -73,7 +70,9 @@ def read_trace_csv(
     Spark's corrupt-record column with CSV column pruning turned off for this
     scan, so every line is tokenized in full and a short or long line is
     caught whichever columns the query uses. Tokenizing dominates the cost
-    of a CSV scan anyway, so this costs little.
+    of a CSV scan anyway, so this costs little. With ``check_lines`` one pass
+    over all files checks every line before this function returns, for jobs
+    that must not start on a table that they cannot finish.
 
     A numeric field whose text does not parse becomes null, or fails the job
     when ``strict`` is set. Text fields keep their exact characters.
@@ -102,7 +101,11 @@ def read_trace_csv(
         F.lit("): "),
         raw[_CORRUPT],
     )
+    if check_lines:
+        wrong = raw.agg(F.any_value(F.when(raw[_CORRUPT].isNotNull(), message), F.lit(True))).first()[0]
+        if wrong is not None:
+            raise TableWidthError(wrong)
     guarded = raw.where(F.when(raw[_CORRUPT].isNotNull(), F.raise_error(message)).isNull())
     return guarded.select(
-        *[_parse(guarded[f"_c{i}"], f.dataType, f.name, strict) for i, f in enumerate(schema.fields)]
+        *[_parse(guarded[f"_c{i}"], field, strict) for i, field in enumerate(schema.fields)]
     )

@@ -9,9 +9,7 @@ counted twice. ``start_*`` functions return the running ``StreamingQuery``;
 
 Rows may arrive hours or days after rows with later timestamps. The
 aggregations here are keyed by priority, CPU value, task or machine and
-count every row whatever its lateness; only the hourly event counts bound
-their state with an event-time watermark, three days behind the latest
-event seen.
+count every row whatever its lateness.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from clusterlens.operators.filters import REQUEST_COLUMNS
 from clusterlens.operators.sequences import machine_outages
@@ -32,6 +30,7 @@ from clusterlens.streaming.sinks import (
     BATCH,
     DELETED,
     compact_upserts,
+    read_batches,
     read_log,
     read_snapshot,
     read_upserts,
@@ -296,6 +295,28 @@ OUTAGE_SCHEMA = StructType(
 )
 
 
+# The event log lies in this many parts by machine; a batch reads only those of the machines it touched.
+MACHINE_PARTS = 64
+PART = "machine_part"
+EVENT_LOG_SCHEMA = StructType(
+    [
+        StructField("timestamp", LongType()),
+        StructField("machine_id", LongType()),
+        StructField("event_type", IntegerType()),
+        StructField(PART, IntegerType()),
+    ]
+)
+
+
+def touched_history(spark: SparkSession, events_log: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The machines of a written batch, and all their events up to it."""
+    touched = read_batches(spark, events_log, [batch_id], EVENT_LOG_SCHEMA).select("machine_id", PART).distinct()
+    parts = [row[PART] for row in touched.select(PART).distinct().collect()]
+    log = read_log(spark, events_log, upto=batch_id, schema=EVENT_LOG_SCHEMA).where(F.col(PART).isin(parts))
+    machines = touched.select("machine_id")
+    return machines, log.join(machines, "machine_id", "left_semi").select("timestamp", "machine_id", "event_type")
+
+
 def _outage_sink(out: str, every: int = COMPACT_EVERY):
     events_log = f"{out.rstrip('/')}/events"
     outages_log = f"{out.rstrip('/')}/outages"
@@ -306,17 +327,14 @@ def _outage_sink(out: str, every: int = COMPACT_EVERY):
             F.col("timestamp").isNotNull()
             & F.col("machine_id").isNotNull()
             & ~F.col("event_type").eqNullSafe(F.lit(MACHINE_UPDATE))
-        ).select("timestamp", "machine_id", "event_type")
-        write_batch(kept, events_log, batch_id)
+        ).select(
+            "timestamp", "machine_id", "event_type", F.pmod(F.hash("machine_id"), F.lit(MACHINE_PARTS)).alias(PART)
+        )
+        write_batch(kept, events_log, batch_id, partition_by=PART)
         # Recompute the outage list of every machine this batch touched, from
         # all of that machine's events so far, and replace its earlier list;
         # a machine left with no outage gets a tombstone.
-        touched = spark.read.parquet(f"{events_log}/{BATCH}={int(batch_id)}").select("machine_id").distinct()
-        history = (
-            read_log(spark, events_log, upto=int(batch_id))
-            .join(touched, "machine_id", "left_semi")
-            .select("timestamp", "machine_id", "event_type")
-        )
+        touched, history = touched_history(spark, events_log, int(batch_id))
         outages = machine_outages(history).withColumn(DELETED, F.lit(False))
         tombstones = touched.join(outages.select("machine_id"), "machine_id", "left_anti").select(
             "machine_id",
@@ -327,8 +345,10 @@ def _outage_sink(out: str, every: int = COMPACT_EVERY):
         )
         write_batch(outages.unionByName(tombstones), outages_log, batch_id)
         if (int(batch_id) + 1) % every == 0:
-            events = read_log(spark, events_log, upto=int(batch_id), base_below=int(batch_id)).drop(BATCH)
-            write_base(events, events_log, batch_id)
+            events = read_log(
+                spark, events_log, upto=int(batch_id), base_below=int(batch_id), schema=EVENT_LOG_SCHEMA
+            ).drop(BATCH)
+            write_base(events, events_log, batch_id, partition_by=PART)
             write_base(_current_outages(spark, outages_log, base_below=int(batch_id)), outages_log, batch_id)
 
     return sink

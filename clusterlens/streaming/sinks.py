@@ -36,9 +36,20 @@ def batch_folder(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/{BATCH}={int(batch_id)}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write one micro-batch's rows to its own folder, replacing an earlier attempt.
+
+    With ``partition_by``, rows lie in one subfolder per value of that column,
+    so that readers that filter on it open only those.
+    """
+    _write(df, batch_folder(table, batch_id), partition_by)
+
+
+def _write(df: DataFrame, folder: str, partition_by: str | None) -> None:
+    if partition_by is None:
+        df.write.mode("overwrite").parquet(folder)
+    else:
+        df.hint("rebalance", F.col(partition_by)).write.mode("overwrite").partitionBy(partition_by).parquet(folder)
 
 
 def _complete_ids(spark: SparkSession, table: str, prefix: str) -> list[int]:
@@ -66,13 +77,18 @@ def base_ids(spark: SparkSession, table: str) -> list[int]:
     return _complete_ids(spark, table, BASE)
 
 
-def read_batches(spark: SparkSession, table: str, ids: list[int]) -> DataFrame:
+def _reader(spark: SparkSession, schema):
+    return spark.read if schema is None else spark.read.schema(schema)
+
+
+def read_batches(spark: SparkSession, table: str, ids: list[int], schema=None) -> DataFrame:
     """The rows of the listed batch folders, with their ``batch_id``.
 
     Only folders known to be complete are named, so a batch that is still
-    being written is never half read.
+    being written is never half read. A partitioned table needs its ``schema``,
+    since an empty batch of it holds no file to take it from.
     """
-    return spark.read.option("basePath", table).parquet(*[batch_folder(table, i) for i in ids])
+    return _reader(spark, schema).option("basePath", table).parquet(*[batch_folder(table, i) for i in ids])
 
 
 def read_snapshot(spark: SparkSession, table: str, schema) -> DataFrame:
@@ -84,7 +100,7 @@ def read_snapshot(spark: SparkSession, table: str, schema) -> DataFrame:
 
 
 def read_log(
-    spark: SparkSession, table: str, upto: int | None = None, base_below: int | None = None
+    spark: SparkSession, table: str, upto: int | None = None, base_below: int | None = None, schema=None
 ) -> DataFrame | None:
     """The rows of the newest complete base of ``table`` and of the batches after it.
 
@@ -102,10 +118,10 @@ def read_log(
     ids = [i for i in batch_ids(spark, table) if i > since and (upto is None or i <= upto)]
     parts = []
     if bases:
-        base = spark.read.parquet(f"{table.rstrip('/')}/{BASE}={since}")
+        base = _reader(spark, schema).parquet(f"{table.rstrip('/')}/{BASE}={since}")
         parts.append(base.withColumn(BATCH, F.lit(since)))
     if ids:
-        parts.append(read_batches(spark, table, ids))
+        parts.append(read_batches(spark, table, ids, schema))
     if not parts:
         return None
     log = parts[0]
@@ -114,9 +130,9 @@ def read_log(
     return log
 
 
-def write_base(df: DataFrame, table: str, batch_id: int) -> None:
+def write_base(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write ``df`` as the base of ``table`` as of ``batch_id``; a replay rewrites it."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BASE}={int(batch_id)}")
+    _write(df, f"{table.rstrip('/')}/{BASE}={int(batch_id)}", partition_by)
 
 
 def read_upserts(

@@ -78,3 +78,13 @@ def test_unparsable_numbers_are_null_or_fail_in_strict_mode(spark):
     strict = read_trace_csv(spark, "machine_events", f"{folder}/part-*", strict=True)
     with pytest.raises(Exception, match="unparsable"):
         strict.collect()
+
+
+def test_every_line_can_be_checked_before_the_table_is_used(spark):
+    folder = tempfile.mkdtemp(prefix="clusterlens-csv-")
+    write_parts(f"{folder}/a", ["0,1,0,pA,0.5,0.5"], parts=1)
+    # Made-up second file, one field short.
+    write_parts(f"{folder}/b", ["1,1,1,pA,0.5"], parts=1)
+    assert read_trace_csv(spark, "machine_events", f"{folder}/a/part-*", check_lines=True).count() == 1
+    with pytest.raises(TableWidthError):
+        read_trace_csv(spark, "machine_events", f"{folder}/*/part-*", check_lines=True)

@@ -108,3 +108,20 @@ def test_a_table_of_the_wrong_width_writes_no_report(spark, inputs):
         trace_report(spark, f"{narrow}/part-*", *paths[1:], out, staging_root=staging_root)
     assert not os.path.exists(out)
     assert os.listdir(staging_root) == []
+
+
+def test_without_staging_a_bad_second_file_writes_no_report(spark, inputs, monkeypatch):
+    import os
+
+    from clusterlens.plans import report
+    from clusterlens.sources.csv import TableWidthError
+
+    root, paths = inputs
+    # Made-up machine events: one good file and one with five fields per line.
+    write_parts(f"{root}/mixed/a", ["0,1,0,p,0.5,0.5"], parts=1)
+    write_parts(f"{root}/mixed/b", ["10,2,0,p,0.25"], parts=1)
+    monkeypatch.setattr(report, "checkpoint_root", lambda spark: None)
+    out = f"{root}/out-f"
+    with pytest.raises(TableWidthError):
+        trace_report(spark, f"{root}/mixed/*/part-*", *paths[1:], out)
+    assert not os.path.exists(out)

@@ -208,3 +208,21 @@ def test_replayed_compaction_rewrites_the_same_base(spark):
     write_batch(spark.createDataFrame(batches[3], schema), table, 3)
     got = sorted(tuple(r) for r in read_upserts(spark, table, ["k"], schema).collect())
     assert got == [(1, 11), (2, 22), (3, 30)]
+
+
+def test_a_batch_reads_only_the_touched_part_of_the_event_log(spark, capsys):
+    from clusterlens.streaming.jobs import touched_history
+
+    feed = Landing(spark, "machine_events")
+    out, ckpt = f"{feed.root}/out", f"{feed.root}/ckpt"
+    feed.land([_me(10 * m + e, m, e) for m in range(1, 40) for e in (0, 1)])
+    feed.land([(5, 3, 2, "p", 0.5, 0.5)])  # an update alone touches no machine
+    feed.land([_me(900, 7, 0)])
+    S.start_machine_outages(feed.stream(), out, ckpt).awaitTermination()
+    assert _sorted(S.read_machine_outages(spark, out)) == [(7, 71, 900, 829)]
+    machines, history = touched_history(spark, f"{out}/events", 2)
+    assert _sorted(machines) == [(7,)]
+    assert _sorted(history) == [(70, 7, 0), (71, 7, 1), (900, 7, 0)]
+    history.explain()
+    assert "PartitionFilters: [machine_part" in capsys.readouterr().out
+    assert _sorted(touched_history(spark, f"{out}/events", 1)[1]) == []
