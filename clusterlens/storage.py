@@ -14,15 +14,18 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which a local session gets on first use.
+    """The session's checkpoint folder, ready for ``DataFrame.checkpoint``.
 
-    On a cluster a temporary folder would be seen by one machine only, so
-    there a session without ``spark.checkpoint.dir`` is an error.
+    A local session without one gets a temporary folder. On a cluster only one
+    machine would see that, so there a session without ``spark.checkpoint.dir``
+    is an error.
     """
+    context = spark.sparkContext
     root = checkpoint_root(spark)
-    if root:
-        return root
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clusterlens-checkpoints-"))
-    return spark.sparkContext.getCheckpointDir()
+    if root is None:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="clusterlens-checkpoints-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
