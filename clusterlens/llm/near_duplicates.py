@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from clusterlens.llm.components import components
 from clusterlens.llm.text import NOT_SPACE, Chunk, RollingHash, Words, append, chunks, mix
+from clusterlens.storage import shared_folder
 
 MINHASHES, TREES, NEIGHBOURS = 64, 12, 4
 ROOM = 4_000_000
@@ -216,6 +217,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80,
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
     reachable over links. ``capacity`` is how many shingles one task compares.
     """
+    shared_folder(docs.sparkSession)
     signed = sign(docs, words).checkpoint()
     sets = signed.where("same is not null").groupBy("same", "signature", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     sets = sets.checkpoint()

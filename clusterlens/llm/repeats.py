@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from clusterlens.llm.suffixes import SuffixSorter
 from clusterlens.llm.text import BASE, Chunk, RollingHash, chunks, mix
+from clusterlens.storage import shared_folder
 
 GRAM = 32
 SEGMENT = 8 << 20
@@ -316,6 +317,7 @@ def remove_repeats(
     The lists of repeats are written to the session's checkpoint folder once.
     """
     spark = docs.sparkSession
+    shared_folder(spark)
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     pieces = text.mapInArrow(cut_task(length, parts), MESSAGE).repartitionById(parts, F.col("part"))

@@ -1,12 +1,13 @@
 """Sorted suffixes of a byte string with their common prefixes, by external induced sorting.
 
 A suffix is *small* if it sorts before its successor and *large* otherwise.
-Only the small ones that follow a large one (about a third) are sorted
-directly, first by the substrings between them and then by the string of those
-substrings' ranks. All other suffixes are induced from them: taking the
-suffixes in sorted order, the one that starts a byte earlier falls behind all
-that its first byte's queue holds already. One upward sweep yields the large
-suffixes and one downward sweep the small ones.
+Only the small ones that follow a large one (about a third) are sorted first:
+by the substrings between them, and where those are equal by the string of the
+substrings' ranks. That string's suffixes are sorted in the same way, level by
+level, until one fits in memory with ease. All other suffixes are induced from
+them: taking the suffixes in sorted order, the one that starts a byte earlier
+falls behind all that its first byte's queue holds already. One upward sweep
+yields the large suffixes and one downward sweep the small ones.
 
 The queue keeps (position, common prefix) pairs by first byte. It hands out
 the smallest byte's pairs (the largest on the way down) and writes what does
@@ -17,12 +18,14 @@ and its predecessor were induced from.
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections import defaultdict
 
 import numpy as np
 
-SYMBOLS = 257
+#: Ranks beyond this are written as two symbols in the next level's string, as a sweep visits every symbol.
+MOST_SYMBOLS = 1024
 
 
 class SpillingQueue:
@@ -62,11 +65,13 @@ class SuffixSorter:
     """Sorts the suffixes of ``text``; prefixes are compared up to ``limit`` bytes and end at ``stop``.
 
     ``text`` holds bytes plus one; 0 separates pieces and must come last. No
-    common prefix reaches over a 0.
+    common prefix reaches over a 0. Strings of up to ``direct`` ranks are
+    sorted without another level.
     """
 
-    def __init__(self, text: np.ndarray, limit: int, budget: int = 1 << 24) -> None:
-        self.text, self.limit, self.budget = text.astype(np.int16), limit, budget
+    def __init__(self, text: np.ndarray, limit: int, budget: int = 1 << 24, direct: int = 1 << 20) -> None:
+        self.text, self.limit, self.budget, self.direct = text.astype(np.int16), limit, budget, direct
+        self.symbols = int(text.max()) + 1
         n = len(text)
         change = np.append(np.flatnonzero(self.text[1:] != self.text[:-1]), n - 1)
         after = change[np.searchsorted(change, np.arange(n))]
@@ -86,12 +91,12 @@ class SuffixSorter:
 
     def induce(self, seeds: np.ndarray, prefixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All suffixes in order, with the common prefix of each and the one before it."""
-        by_symbol = np.searchsorted(self.text[seeds], np.arange(SYMBOLS + 1))
+        by_symbol = np.searchsorted(self.text[seeds], np.arange(self.symbols + 1))
         large: list[np.ndarray] = []
         sweep = Sweep(self, want_small=False)
         last = len(self.text) - 1
         sweep.queue.push(int(self.text[last]), np.array([last]), np.array([0]))
-        for symbol in range(SYMBOLS):
+        for symbol in range(self.symbols):
             own = sweep.bucket(symbol)
             large.append(own)
             a, b = by_symbol[symbol : symbol + 2]
@@ -101,7 +106,7 @@ class SuffixSorter:
                 sweep.take(pairs)
         order: list[np.ndarray] = []
         sweep = Sweep(self, want_small=True)
-        for symbol in range(SYMBOLS - 1, -1, -1):
+        for symbol in range(self.symbols - 1, -1, -1):
             high, low = sweep.bucket(symbol), large[symbol]
             edge = self.common(low[0, -1:], high[0, -1:])[0] if high.shape[1] and low.shape[1] else 0
             if low.shape[1]:
@@ -122,10 +127,27 @@ class SuffixSorter:
         rough = rough[is_seed[rough]]
         rank = np.zeros(len(self.text), dtype=np.int64)
         rank[rough] = np.append(0, np.cumsum(self.differ(rough))) if len(rough) else 0
-        order = self.seeds[sort_ranks(rank[self.seeds])]
+        order = self.seeds[self.order_of_ranks(rank[self.seeds])]
         prefixes = np.append(0, self.common(order[:-1], order[1:])) if len(order) else np.empty(0, dtype=np.int64)
         return self.induce(order, prefixes)
 
+    def order_of_ranks(self, rank: np.ndarray) -> np.ndarray:
+        """Order of the suffixes of the seeds' ranks, by the same sort one level down.
+
+        A string that would hardly get shorter, which needs contrived text, is
+        sorted directly.
+        """
+        count = int(rank.max(initial=-1)) + 1
+        if count == len(rank):
+            return np.argsort(rank)
+        width = 1 if count <= MOST_SYMBOLS else 2
+        if len(rank) <= self.direct or width * len(rank) > 0.9 * len(self.text):
+            return sort_ranks(rank)
+        base = math.isqrt(count) + 1
+        symbols = rank if width == 1 else np.stack([rank // base, rank % base], axis=1).ravel()
+        order, _ = SuffixSorter(np.append(symbols + 1, 0), 1, self.budget, self.direct).sort()
+        return order[(order % width == 0) & (order < len(symbols))] // width
+
     def differ(self, seeds: np.ndarray) -> np.ndarray:
         """Whether each seed's substring (up to the next seed) differs from the one before it."""
         ends = np.append(self.seeds[1:], len(self.text) - 1)
@@ -147,7 +169,7 @@ class Sweep:
     def __init__(self, sorter: SuffixSorter, want_small: bool) -> None:
         self.sorter, self.want_small = sorter, want_small
         self.queue = SpillingQueue(sorter.budget)
-        self.least = np.full(SYMBOLS, 0, dtype=np.int64)
+        self.least = np.zeros(sorter.symbols, dtype=np.int64)
 
     def bucket(self, symbol: int) -> np.ndarray:
         """Everything induced for the symbol; a run of it induces more of the same."""
@@ -184,11 +206,7 @@ class Sweep:
 
 
 def sort_ranks(rank: np.ndarray) -> np.ndarray:
-    """Order of the suffixes of a string of ranks, by doubling the compared length until all differ.
-
-    The ranks are nearly as many as the string is long, too many for a queue
-    each, so this level is sorted rather than induced.
-    """
+    """Order of the suffixes of a string of ranks in memory, by doubling the compared length until all differ."""
     n, reach = len(rank), 1
     while True:
         behind = np.zeros(n, dtype=np.int64)

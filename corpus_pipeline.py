@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterlens.llm import decontamination, language, near_duplicates, packing, queries, repeats
+from clusterlens.storage import shared_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -73,10 +74,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     ``spark.checkpoint.dir`` and read back, so a lost executor costs a part of
     one stage. The folders stay for inspection, as the result reads the last.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    here = f"{root.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    here = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = queries.table(spark, folder, "documents")
     for name, stage in STAGES:
         stage(spark, docs, folder).write.parquet(f"{here}/{name}")

@@ -76,3 +76,14 @@ def test_suffixes_are_sorted_with_their_common_prefixes(budget):
         for a, b, c in zip(own, own[1:], common[1:], strict=False):
             shared = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
             assert c == min(shared, 30)
+
+
+def test_ranks_sorted_level_by_level_give_the_same_order():
+    """Low bounds make the ranks' own string go through the same sort, with one and with two symbols a rank."""
+    rng = random.Random(5)
+    for size in (300, 40_000):
+        word = sentences(rng, size // 12)
+        text = "\0".join([word[: size // 2], word[size // 9 :], word[: size // 3], ""])
+        codes = np.array([0 if c == "\0" else ord(c) + 1 for c in text], dtype=np.int16)
+        in_memory, by_level = SuffixSorter(codes, 100).sort(), SuffixSorter(codes, 100, direct=8).sort()
+        assert (in_memory[0] == by_level[0]).all() and (in_memory[1] == by_level[1]).all()
