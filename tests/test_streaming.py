@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from clusterlens import operators as ops
@@ -224,5 +225,5 @@ def test_a_batch_reads_only_the_touched_part_of_the_event_log(spark, capsys):
     assert _sorted(machines) == [(7,)]
     assert _sorted(history) == [(70, 7, 0), (71, 7, 1), (900, 7, 0)]
     history.explain()
-    assert "PartitionFilters: [machine_part" in capsys.readouterr().out
+    assert re.search(r"PartitionFilters: \[[^\]]*machine_part#\d+ = \d+", capsys.readouterr().out)
     assert _sorted(touched_history(spark, f"{out}/events", 1)[1]) == []
