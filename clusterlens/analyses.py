@@ -152,6 +152,44 @@ def machine_downtime_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     return plans.machine_downtime_by_platform(_me(spark, folder))
 
 
+# Task runs, and where the cluster's capacity goes.
+
+
+def task_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return plans.task_runs(_te(spark, folder))
+
+
+def machine_peak_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    return plans.machine_peak_tasks(_te(spark, folder))
+
+
+def run_survival_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    return plans.run_survival_by_priority(_te(spark, folder))
+
+
+def lost_work_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    return plans.lost_work_by_priority(_te(spark, folder), _tu(spark, folder))
+
+
+def cluster_utilization_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return plans.cluster_utilization_by_hour(_me(spark, folder), _te(spark, folder), _tu(spark, folder))
+
+
+def user_resource_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return plans.user_resource_accounts(_je(spark, folder), _te(spark, folder), _tu(spark, folder))
+
+
+def request_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return plans.request_recommendations(_je(spark, folder), _te(spark, folder), _tu(spark, folder))
+
+
+def eviction_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return plans.eviction_forecast(_te(spark, folder))
+
+
+# Latest states and summaries of machines, jobs and tasks.
+
+
 def machine_latest_capacity(spark: SparkSession, folder: str) -> DataFrame:
     return ops.machine_latest_capacity(_me(spark, folder))
 

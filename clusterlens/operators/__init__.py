@@ -32,6 +32,7 @@ from clusterlens.operators.joins import (
     text_order_bucket,
 )
 from clusterlens.operators.pairs import PairSeries, paired_correlations, paired_means
+from clusterlens.operators.running import known, running
 from clusterlens.operators.sequences import (
     machine_outages,
     numbered_events,
@@ -68,6 +69,7 @@ __all__ = [
     "join_event_interval",
     "join_job_tasks",
     "join_task_usage",
+    "known",
     "machine_latest_capacity",
     "machine_outages",
     "machine_usage_means",
@@ -80,6 +82,7 @@ __all__ = [
     "pearson_correlation",
     "platform_capacity_counts",
     "project_columns",
+    "running",
     "share_where",
     "skip_first_event",
     "task_latest_state",

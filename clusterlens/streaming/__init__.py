@@ -15,6 +15,7 @@ from clusterlens.streaming.jobs import (
     start_task_latest_state,
     start_usage_by_priority,
 )
+from clusterlens.streaming.runs import read_task_runs, start_task_runs
 
 __all__ = [
     "read_cpu_distribution",
@@ -23,11 +24,13 @@ __all__ = [
     "read_stream",
     "read_task_events_per_hour",
     "read_task_latest_state",
+    "read_task_runs",
     "read_usage_by_priority",
     "start_cpu_distribution",
     "start_evictions_by_priority",
     "start_machine_outages",
     "start_task_events_per_hour",
     "start_task_latest_state",
+    "start_task_runs",
     "start_usage_by_priority",
 ]

@@ -6,7 +6,7 @@ import pytest
 
 from clusterlens import analyses as A
 from clusterlens.operators import aggregates, filters, joins, sequences, state
-from clusterlens.plans import jobs, machines, resources
+from clusterlens.plans import accounts, jobs, machines, resources, runs
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_for
 
@@ -76,6 +76,12 @@ CASES = {
     "pair_event_gaps": (A.pair_event_gaps, sequences.PAIR_EVENT_GAPS_SQL),
     "total_gap_per_key": (A.total_gap_per_key, sequences.TOTAL_GAP_PER_KEY_SQL),
     "skip_first_event": (A.skip_first_event, sequences.SKIP_FIRST_EVENT_SQL),
+    "task_runs": (A.task_runs, runs.TASK_RUNS_SQL),
+    "machine_peak_tasks": (A.machine_peak_tasks, runs.MACHINE_PEAK_TASKS_SQL),
+    "run_survival_by_priority": (A.run_survival_by_priority, runs.RUN_SURVIVAL_BY_PRIORITY_SQL),
+    "lost_work_by_priority": (A.lost_work_by_priority, runs.LOST_WORK_BY_PRIORITY_SQL),
+    "cluster_utilization_by_hour": (A.cluster_utilization_by_hour, accounts.CLUSTER_UTILIZATION_BY_HOUR_SQL),
+    "user_resource_accounts": (A.user_resource_accounts, accounts.USER_RESOURCE_ACCOUNTS_SQL),
     "trim_unpaired_event": (A.trim_unpaired_event, sequences.TRIM_UNPAIRED_EVENT_SQL),
 }
 

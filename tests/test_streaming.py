@@ -85,6 +85,27 @@ def test_late_task_row_does_not_overwrite_newer_state(spark):
     assert _sorted(S.read_task_latest_state(spark, out)) == _sorted(ops.task_latest_state(feed.all()))
 
 
+def test_late_rows_correct_runs_already_reported(spark):
+    feed = Landing(spark, "task_events")
+    out, ckpt = f"{feed.root}/out", f"{feed.root}/ckpt"
+    feed.land([_te(t, 1, 0, 5, 1, 0) for t in (100, 900)] + [_te(100, 1, 1, 6, 1, 0)])
+    S.start_task_runs(feed.stream(), out, ckpt).awaitTermination()
+    # Open runs are reported at once.
+    assert _sorted(S.read_task_runs(spark, out)) == [
+        (1, 0, 100, 5, None, None, None), (1, 0, 900, 5, None, None, None), (1, 1, 100, 6, None, None, None)
+    ]
+    feed.land([_te(800, 1, 0, 5, 4, 0), _te(950, 1, 1, 6, 2, 0)])
+    S.start_task_runs(feed.stream(), out, ckpt).awaitTermination()
+    # Late rows split task 0's first run and end it earlier; a repeat changes nothing.
+    feed.land([_te(500, 1, 0, 7, 1, 0), _te(300, 1, 0, 5, 3, 0), _te(300, 1, 0, 5, 3, 0), _te(100, 1, 1, 9, 1, 0)])
+    S.start_task_runs(feed.stream(), out, ckpt).awaitTermination()
+    got = _sorted(S.read_task_runs(spark, out))
+    assert got == [
+        (1, 0, 100, 5, 300, 3, 200), (1, 0, 500, 7, 800, 4, 300), (1, 0, 900, 5, None, None, None), (1, 1, 100, 9, 950, 2, 850)
+    ]
+    assert got == _sorted(plans.task_runs(feed.all()))
+
+
 def test_restart_counts_every_row_once(spark):
     feed = Landing(spark, "task_events")
     out, ckpt = f"{feed.root}/out", f"{feed.root}/ckpt"
