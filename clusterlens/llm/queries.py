@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from clusterlens.llm import (
     decontamination,
+    divergence,
+    exact_duplicates,
     fingerprints,
     language,
     main_text,
@@ -138,3 +140,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages")
     found = main_text.extract(pages, main_text.learn(pages), keep=["page_id", "url"])
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose texts are equal but for white space; the smallest id of a group is kept."""
+    plain = table(spark, folder, "documents").select("doc_id", exact_duplicates.one_space(F.col("text")).alias("text"))
+    hashed = plain.withColumn("text_sha256", F.sha2("text", 256))
+    found = exact_duplicates.group_equal_texts(hashed, carry=("text_sha256",))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the terms that mark each source."""
+    return divergence.audit_sources(table(spark, folder, "documents").select("lang", "source", "text"))
