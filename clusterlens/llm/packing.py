@@ -13,6 +13,7 @@ class, which makes the choice quick however many are open.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -27,12 +28,16 @@ from clusterlens.llm.text import append
 
 @dataclass(frozen=True)
 class Limits:
-    """Capacities of one sequence. Left out, documents and cost never bind."""
+    """Capacities of one sequence, and how much each counts when a sequence is chosen.
+
+    Left out, documents and cost never bind, but what is left of them still
+    counts: of equally full sequences the one with more documents is filled.
+    """
 
     tokens: int = 2048
     documents: int | None = None
     cost: int | None = None
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    weights: tuple[float, float, float] = (1.0, 0.1, 0.1)
     rule: str = "norm"
 
     def capacity(self) -> np.ndarray:
@@ -122,8 +127,31 @@ def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
 
 
 # How byte-level BPE of the GPT-2 family splits text before merging.
+# A long run of white space makes its look-ahead backtrack until the pattern gives up.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Runs of white space (Unicode's, as the pattern has it) from this length on are cut out before the pattern sees them.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{100000,}")
+
+
+def token_ids(coder, text: str) -> np.ndarray:
+    """The ids of a text by a ``tiktoken`` encoding that splits by ``SPLIT``, special tokens included.
+
+    ``SPLIT`` makes one piece of a run of white space, but leaves its last
+    character to what follows, unless that is the text's end or a special
+    token. Long runs are encoded as that one piece directly.
+    """
+    special, ids, at = coder.special_tokens_set, [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end()
+        if end < len(text) and not text.startswith(tuple(special), end):
+            end -= 1
+        ids.append(coder.encode_to_numpy(text[at : run.start()], allowed_special=special))
+        ids.append(coder._encode_single_piece(text[run.start() : end]))
+        at = end
+    ids.append(coder.encode_to_numpy(text[at:], allowed_special=special))
+    return np.concatenate(ids)
+
 
 def token_pieces(
     docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0, text: str = "text", key: str = "doc_id"
@@ -143,10 +171,9 @@ def token_pieces(
         import tiktoken
 
         coder = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        allowed = set(special)
 
         def cut(t: bytes | None) -> list[dict]:
-            ids = np.append(coder.encode_to_numpy((t or b"").decode(), allowed_special=allowed), end_id).astype("<u4")
+            ids = np.append(token_ids(coder, (t or b"").decode()), end_id).astype("<u4")
             edges = [0, *range((len(ids) - 1) % length + 1, len(ids) + 1, length)]
             return [
                 {"piece": i, "start": a, "length": b - a, "ids_crc32": crc32(ids[a:b].tobytes())}
@@ -162,11 +189,12 @@ def token_pieces(
 def pack_pieces(pieces: DataFrame, limits: Limits, window: int = 200_000) -> DataFrame:
     """Append ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``limits.tokens`` tokens.
 
-    The rows are dealt out evenly by a hash and every task packs its own,
+    The rows are dealt out evenly by a hash, sorted, and every task packs its own,
     ``window`` rows at a time, so memory is bounded; each window leaves at most
     a few sequences partly filled. Sequence ids are unique, not consecutive.
     """
     source = pieces.drop("sequence_id", "offset").repartition(F.xxhash64(*pieces.columns))
+    source = source.sortWithinPartitions(*source.columns)
     schema = source.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

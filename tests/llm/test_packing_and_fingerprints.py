@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from clusterlens.llm.fingerprints import compare_with_next, fingerprint
-from clusterlens.llm.packing import Limits, pack, pack_documents
+from clusterlens.llm.packing import SPLIT, Limits, pack, pack_documents, read_vocabulary, token_ids
 from clusterlens.llm.queries import TOKENIZER
 from tests.llm.corpus import documents, edited, sentences
 
@@ -49,6 +49,52 @@ def test_packed_pieces_are_the_tokens_of_every_text(spark):
     assert pack_documents(documents(spark, ["x"]).limit(0), path).collect() == []
 
 
+def test_long_runs_have_the_same_tokens(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    ranks, special = read_vocabulary(path)
+    coder, other = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special), Tokenizer.from_file(path)
+    run = 100_000
+    texts = [" " * run, " " * run + "a", "b" + " " * run + "\n<|endoftext|>x", "a" + "\n" * run + "  b" + "\u3000" * run + " !"]
+    texts += ["x\n" * 9 + "\r\n" * run + "7", " \x1c" * run + "q", " " * (run - 1) + "é", "a" * 3 * run]
+    for text in texts:
+        assert token_ids(coder, text).tolist() == other.encode(text, add_special_tokens=False).ids
+    docs = documents(spark, [" " * 5_000_000, "a" + "\n" * 5_000_000 + "b", "short", None])
+    rows = sorted(map(tuple, pack_documents(docs, path).collect()))
+    assert {r[0] for r in rows} == {0, 1, 2, 3}
+    assert rows == sorted(map(tuple, pack_documents(docs.repartition(2), path).collect()))
+
+
+def plain_best_fit(lengths, limits):
+    """Every piece, longest first, into the sequence with the smallest weighted norm of what is left; one by one."""
+    capacity, scale = limits.capacity(), np.array(limits.weights)
+    left, count = [], 0
+    for size in sorted(lengths, reverse=True):
+        need = np.array([size, 1, size * size])
+        fits = [i for i, room in enumerate(left) if (room >= need).all()]
+        if fits:
+            best = min(fits, key=lambda i: (((left[i] - need) / capacity) ** 2) @ scale)
+            left[best] = left[best] - need
+        else:
+            left.append(capacity - need)
+            count += 1
+    return count
+
+
+def test_packing_equals_a_plain_best_fit():
+    rng = np.random.default_rng(5)
+    lengths = np.minimum(rng.geometric(0.02, 1500), 200)
+    for limits in (Limits(200), Limits(200, documents=5), Limits(200, documents=9, cost=40_000, weights=(1.0, 0.5, 0.5))):
+        sequence, _ = pack(lengths, limits)
+        assert abs(len(np.unique(sequence)) - plain_best_fit(lengths, limits)) <= 2
+    tokens_only = len(np.unique(pack(lengths, Limits(200, weights=(1.0, 0.0, 0.0)))[0]))
+    assert len(np.unique(pack(lengths, Limits(200))[0])) <= tokens_only
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_every_capacity_holds(rule):
     rng = np.random.default_rng(1)
