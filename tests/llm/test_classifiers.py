@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from clusterlens.llm import language, quality, toxicity
+from clusterlens.llm.training import fold
+from tests.conftest import data_root
 from tests.llm.corpus import documents
 
 # Syllables of three made-up languages.
@@ -32,6 +36,15 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+@pytest.mark.parametrize("absent", ["de", "es"])
+def test_a_language_absent_from_learning_is_rejected(spark, absent):
+    docs = spark.read.parquet(os.path.join(data_root(), "sf0.1", "documents.parquet")).where("lang is not null and length(text) > 50")
+    seen = docs.where(fold("doc_id", 4) != 2).where(F.col("lang") != absent).select("doc_id", F.col("lang").alias("label"))
+    found = language.identify(docs.where(fold("doc_id", 4) == 2), language.learn(docs, seen), keep=["lang"])
+    accepted = {r.known: r.share for r in found.groupBy((F.col("lang") != absent).alias("known")).agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
+    assert accepted[True] >= 0.97 and accepted[False] <= 0.2
+
+
 def marked(spark, good, bad, words=60, seed=3):
     """Texts of which every third has some of the ``bad`` words among the others."""
     rng = random.Random(seed)
