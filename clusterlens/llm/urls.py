@@ -19,18 +19,21 @@ from pyspark.sql import functions as F
 
 from clusterlens.llm.text import append
 
-# Terms that alone mark a site of gambling, pornography or spam.
+# Words that alone mark a site of pornography, gambling, drugs without prescription or pirated software.
 STRICT = tuple(
-    "adult-x camgirls casino cialis escorts hentai milf phishing porn porno spam-farm viagra warez xnxx xvideos xxx".split()
-)
-# Terms that mark such sites only together, with their weights.
-SOFT = dict.fromkeys(
-    (
-        "ads adult banner bet bets betting bonus cheap clickbait crack dating farm free jackpot keygen loans "
-        "lottery nude pharmacy pills poker replica sex sexy slots spam track tracker win"
-    ).split(),
-    1.0,
+    "bordell camgirls casino cialis escorts gangbang hentai keygen milf phishing porn porno pornhub viagra warez xnxx xvideos xxx".split()
 )
+
+# Words that mark such sites only together, by how seldom they stand in the addresses of other sites.
+SOFT_BY_WEIGHT = {
+    # Rarely harmless.
+    1.5: "apuestas blackjack erotic erotik jackpot levitra malware nude nudes paris-sportifs pills poker replica roulette sexcam slots spam sportwetten torrent tramadol",
+    # Harmless about as often as not.
+    1.0: "adult bet bets betting bingo clickbait crack cracked dating gewinnspiel glücksspiel lottery pharmacy sex sexe sexo sexy singles wetten xtc",
+    # Mostly harmless.
+    0.5: "ads banner bonus cheap clicks coupon credit deal deals discount free gratis loan loans offer popup prize promo rich tracker tracking win winner",
+}
+SOFT = {word: weight for weight, words in SOFT_BY_WEIGHT.items() for word in words.split()}
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -105,7 +108,7 @@ def judge(
 
         return work
 
-    kept = [c for c in (pages.columns if keep is None else keep) if c.lower() not in ("host", "path", "rule", "verdict")]
+    kept = [c for c in (pages.columns if keep is None else keep) if c.lower() not in ("host", "path", "rule", "terms", "verdict")]
     wanted = [*dict.fromkeys([*kept, url])]
     judged = append(pages.select(*wanted), "terms array<string>, _bad_ boolean", make, url)
     parts = judged.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
