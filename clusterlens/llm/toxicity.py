@@ -64,7 +64,7 @@ def fit(
     bits: int = 18,
     alpha: float = 2.0,
     beta: float = 1.0,
-    l1: float = 6.0,
+    l1: float = 3.0,
     l2: float = 0.1,
     epochs: int = 4,
 ) -> SparseWeights:
