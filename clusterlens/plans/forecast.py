@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,5 +88,8 @@ def eviction_forecast(task_events: DataFrame, learning: int = LEARNING_MICROS) -
     vectors = VectorAssembler(inputCols=inputs, outputCol="features")
     regression = LogisticRegression(labelCol="evicted_early", regParam=0.01, maxIter=50)
     model = regression.fit(vectors.transform(learned))
-    probability = vector_to_array("probability")[1].alias("eviction_probability")
-    return model.transform(vectors.transform(scored)).select(*_TASK, "evicted", probability)
+    # The model is a weighted sum, so scoring needs its numbers only, not the model in every task.
+    total = F.lit(float(model.intercept))
+    for name, weight in zip(inputs, model.coefficients.toArray().tolist(), strict=True):
+        total = total + F.col(name) * F.lit(weight)
+    return scored.select(*_TASK, "evicted", (1 / (1 + F.exp(-total))).alias("eviction_probability"))

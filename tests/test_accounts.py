@@ -7,6 +7,7 @@ import os
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from clusterlens import analyses as A
@@ -90,6 +91,13 @@ def test_eviction_forecast_ranks_as_well_as_priorities_do(spark):
     assert ours >= _ranking_quality([r[3] for r in baseline], [r[2] for r in baseline]) - 0.03
 
 
+def test_forecast_in_a_session_that_has_observed_metrics(spark, sf001):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    assert A.eviction_forecast(spark, sf001).count() > 0 and A.eviction_forecast(spark, sf001).collect()
+
+
 def test_forecast_without_evictions_or_rows(spark, sf001):
     events = load_trace(spark, sf001)["task_events"]
     calm = plans.eviction_forecast(events.where("event_type != 2")).collect()
