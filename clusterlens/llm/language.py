@@ -12,6 +12,7 @@ languages that the model has never seen.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -63,11 +64,23 @@ def learn(docs: DataFrame, labels: DataFrame, per_class: int = 600, reject: floa
     sure = softmax(logits / classifier.temperature)
     right = sure.argmax(axis=1) == truth
     if right.any():
-        model.least_score = float(np.quantile(sure.max(axis=1)[right], reject))
-        model.least_known = float(np.quantile(known[right], reject))
+        model.least_score = low_end(sure.max(axis=1)[right], reject)
+        model.least_known = low_end(known[right], reject)
     return model
 
 
+def low_end(shares: np.ndarray, reject: float) -> float:
+    """A share that all but about ``reject`` of such shares exceed.
+
+    The quantile of a few values is hardly below their least, so it counts only
+    where a normal curve through the values' log-odds does not reach lower.
+    """
+    odds = np.clip(shares, 1e-6, 1 - 1e-6)
+    odds = np.log(odds / (1 - odds))
+    curve = odds.mean() + NormalDist().inv_cdf(reject) * odds.std()
+    return float(min(np.quantile(shares, reject), 1 / (1 + np.exp(-curve))))
+
+
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Append ``lang_pred``, ``score`` (the probability of that language) and ``accepted``.
 
