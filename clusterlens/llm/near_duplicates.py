@@ -4,13 +4,15 @@
    key that equal shingle sets share, and one byte of each of ``MINHASHES``
    minima. Documents with equal sets count as one from here on.
 2. *Sort.* The forest's trees are sorted orders of the signatures, each
-   reading the minima from another place on. In every order a document meets
-   its neighbours, those with the longest common prefix: they lie deep where
-   many documents are alike and shallow elsewhere. Neighbours whose whole
-   signatures could belong to similar documents join one family.
+   reading the minima in another sequence. In every order a document meets its
+   neighbours, those with the longest common prefix. Where many documents are
+   alike that prefix is long, and similar ones may lie further away: how deep
+   it is decides which documents are sorted in further orders. Neighbours whose
+   whole signatures could belong to similar documents join one family.
 3. *Confirm.* Only documents with a family travel on, with their text. Within
-   a family links are decided on the full sets, by a search that compares each
-   document with those not reached yet, so no list of pairs is ever made.
+   a family links are decided on the full sets. A document is compared with
+   those not reached yet that share one of its rarest shingles, so no list of
+   pairs is ever made, and pages that share only a template don't meet.
 
 A family too large for one task is dealt into rooms, twice and each time
 anew. What is then outside its largest component meets every room, so that no
@@ -20,7 +22,8 @@ link between two components is lost however large the family is.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import sqrt
+from functools import reduce
+from math import log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,8 @@ from clusterlens.storage import shared_folder
 
 MINHASHES, TREES, NEIGHBOURS = 64, 12, 4
 ROOM = 4_000_000
+#: The chance that no sorted order brings two similar documents together.
+MISSED = 0.01
 
 
 def shingle_sets(texts: list[bytes | None], words: int, rolling: RollingHash) -> list[np.ndarray]:
@@ -72,40 +77,179 @@ def sign(docs: DataFrame, words: int) -> DataFrame:
     return append(docs, "n_shingles long, same binary, signature binary", make, keep=["doc_id"])
 
 
-def family_links(signed: DataFrame, similarity: int) -> DataFrame:
-    """Links (``a``, ``b``) between neighbours in a sorted order whose signatures agree often enough."""
+def sorted_orders(signed: DataFrame, orders: int) -> DataFrame:
+    """Every signature in ``orders`` sorted orders (``tree``, ``order``, ``doc_id``), each reading the minima in its own sequence."""
+    reads = [np.random.default_rng((orders, tree)).permutation(MINHASHES) for tree in range(orders)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                signs = byte_rows(batch.column("signature"))
+                for tree, read in enumerate(reads):
+                    yield order_batch(np.full(len(signs), tree, np.int32), signs[:, read], batch.column("doc_id").to_numpy())
+
+    rows = signed.select("doc_id", "signature").mapInArrow(run, "tree int, order binary, doc_id long")
+    return rows.repartitionByRange("tree", "order", "doc_id")
+
+
+def byte_rows(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, MINHASHES)
+
+
+def order_batch(trees: np.ndarray, signs: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(trees), pa.array(map(bytes, signs), pa.binary()), pa.array(ids)], ["tree", "order", "doc_id"])
+
+
+def depth(signs: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many leading minima the rows ``a`` and ``b`` have in common."""
+    differ = signs[a] != signs[b]
+    return np.where(differ.any(axis=1), differ.argmax(axis=1), MINHASHES)
+
+
+def meet_neighbours(order: DataFrame, similarity: int, reach: int) -> DataFrame:
+    """Compare neighbours in sorted orders; three kinds of rows come back.
+
+    Links have ``other``. Rows with ``depth`` are documents that have more than
+    ``reach`` leading minima in common with the first one that they did not
+    meet. Rows with ``order`` lie at the edges of a partition.
+    """
     share = similarity / 100
     needed = int(MINHASHES * (share - 4.5 * sqrt(share * (1 - share) / MINHASHES)))
-    step = MINHASHES // TREES
-    turned = F.concat(F.expr(f"substring(signature, tree * {step} + 1)"), F.expr(f"substring(signature, 1, tree * {step})"))
-    rows = signed.select("doc_id", "signature", F.explode(F.array(*map(F.lit, range(TREES)))).alias("tree"))
-    order = rows.select("tree", turned.alias("order"), "doc_id").repartitionByRange("tree", "order", "doc_id")
+    names = ["doc_id", "other", "depth", "tree", "order"]
+
+    def rows(ids: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+        types = {"other": pa.int64(), "depth": pa.int32(), "tree": pa.int32(), "order": pa.binary()}
+        made = [pa.array(more[n], t) if n in more else pa.nulls(len(ids), t) for n, t in types.items()]
+        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *made], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, signs, trees = np.empty(0, np.int64), np.empty((0, MINHASHES), np.uint8), np.empty(0, np.int32)
+        head = ids, signs, trees
         for batch in batches:
             if not batch.num_rows:
                 continue
             ids = np.concatenate([ids[-NEIGHBOURS:], batch.column("doc_id").to_numpy()])
-            new = np.frombuffer(b"".join(batch.column("order").to_pylist()), np.uint8).reshape(-1, MINHASHES)
-            signs = np.concatenate([signs[-NEIGHBOURS:], new])
+            signs = np.concatenate([signs[-NEIGHBOURS:], byte_rows(batch.column("order"))])
             trees = np.concatenate([trees[-NEIGHBOURS:], batch.column("tree").to_numpy()])
+            if len(head[0]) < NEIGHBOURS:
+                head = ids[:NEIGHBOURS], signs[:NEIGHBOURS], trees[:NEIGHBOURS]
 
             def alike(gap: int) -> np.ndarray:
                 return ((signs[gap:] == signs[:-gap]).sum(axis=1) >= needed) & (trees[gap:] == trees[:-gap])
 
-            run = np.cumsum(np.append(True, ~alike(1)))
+            run = np.cumsum(np.append(True, ~alike(1))) - 1
             start = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
-            root = np.minimum.reduceat(ids, start)[run - 1]
+            root = np.minimum.reduceat(ids, start)[run]
             found = [np.stack([ids, root])]
             for gap in range(2, min(NEIGHBOURS, len(ids) - 1) + 1):
                 near = np.flatnonzero(alike(gap) & (run[gap:] != run[:-gap]))
                 found.append(np.stack([root[near], root[near + gap]]))
             a, b = np.concatenate(found, axis=1)
             a, b = np.unique(np.stack([a[a != b], b[a != b]]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            yield rows(a, other=b)
 
-    return order.sortWithinPartitions("tree", "order", "doc_id").mapInArrow(run, "a long, b long").distinct()
+            here, common = np.arange(len(ids)), np.zeros(len(ids), np.int32)
+            before = np.minimum(here - NEIGHBOURS, start[run] - 1)
+            after = np.maximum(here + NEIGHBOURS, np.append(start[1:], len(ids))[run])
+            for unmet in (before, after):
+                at = np.flatnonzero((unmet >= 0) & (unmet < len(ids)))
+                at = at[trees[at] == trees[unmet[at]]]
+                common[at] = np.maximum(common[at], depth(signs, at, unmet[at]))
+            deep = common > reach
+            yield rows(ids[deep], depth=common[deep])
+        edge = [np.concatenate([h, x[-NEIGHBOURS:]]) for h, x in zip(head, (ids, signs, trees), strict=True)]
+        yield rows(edge[0], tree=edge[2], order=[bytes(s) for s in edge[1]])
+
+    sorted_rows = order.sortWithinPartitions("tree", "order", "doc_id")
+    return sorted_rows.mapInArrow(run, "doc_id long, other long, depth int, tree int, order binary")
+
+
+def family_links(signed: DataFrame, similarity: int) -> DataFrame:
+    """Links (``a``, ``b``) between neighbours in a sorted order whose signatures agree often enough.
+
+    Similar documents have ``d`` leading minima in common with probability
+    ``similarity ** d``. Where a region is so dense that its documents have
+    more in common with others than with those they met, they go on to twice as
+    many orders, until a similar one is missed with probability ``MISSED`` at most.
+    """
+    share, orders, found = min(similarity, 99) / 100, TREES, []
+    while True:
+        reach = int(log(1 - MISSED ** (1 / orders)) / log(share)) - 1
+        met = meet_neighbours(sorted_orders(signed, orders), similarity, reach).checkpoint()
+        edges = met.where("order is not null").select("tree", "order", "doc_id").distinct().repartition("tree")
+        links = met.unionByName(meet_neighbours(edges, similarity, MINHASHES)).where("other is not null")
+        found.append(links.select(F.col("doc_id").alias("a"), F.col("other").alias("b")))
+        missed = F.sum(F.log(1 - F.pow(F.lit(share), F.col("depth") + 1))) + (orders - F.count("*")) * log(1 - share ** (reach + 1))
+        dense = met.where("depth is not null").groupBy("doc_id").agg(missed.alias("missed")).where(F.col("missed") > log(MISSED))
+        signed = signed.join(dense.select("doc_id"), "doc_id", "left_semi").checkpoint()
+        if signed.isEmpty():
+            return reduce(DataFrame.unionByName, found).distinct()
+        orders *= 2
+
+
+def ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The places ``start``, ``start + 1``, ... of every range, one range after another."""
+    return np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+
+
+class Holders:
+    """Which sets hold a shingle; those no longer waiting are forgotten when they are met."""
+
+    def __init__(self, shingle: np.ndarray, owner: np.ndarray, shingles: int):
+        self.owner = owner[np.argsort(shingle, kind="stable")]
+        self.count = np.bincount(shingle, minlength=shingles)
+        self.start = np.cumsum(self.count) - self.count
+
+    def waiting(self, shingles: np.ndarray, waiting: np.ndarray) -> np.ndarray:
+        start, count = self.start[shingles], self.count[shingles]
+        found, of = self.owner[ranges(start, count)], np.repeat(np.arange(len(shingles)), count)
+        stay = waiting[found]
+        if not stay.all():
+            found, left = found[stay], np.bincount(of[stay], minlength=len(shingles))
+            self.owner[ranges(start, left)] = found
+            self.count[shingles] = left
+        return found
+
+
+def spanning_links(sets: list[np.ndarray], similarity: int) -> Iterator[tuple[int, int]]:
+    """Links that span the components of non-empty ``sets``, as places in the list.
+
+    Each set's shingles are ordered from the rarest on. Of two similar sets the
+    smaller has one of its first few in common with the first ones of the
+    larger, so sets that only have common shingles in common never meet.
+    """
+    size = np.array([len(s) for s in sets])
+    begin, owner = np.cumsum(size) - size, np.repeat(np.arange(len(sets)), size)
+    _, shingle, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rarity = np.empty(len(count), np.int64)
+    rarity[np.argsort(count, kind="stable")] = np.arange(len(count))
+    shingle = np.sort(owner * len(count) + rarity[shingle]) - owner * len(count)
+    first_of_larger = size + similarity * size // -100 + 1
+    first_of_smaller = size + 2 * similarity * size // -(100 + similarity) + 1
+    place = np.arange(len(owner)) - begin[owner]
+    larger, smaller = (
+        Holders(shingle[place < first[owner]], owner[place < first[owner]], len(count)) for first in (first_of_larger, first_of_smaller)
+    )
+    waiting, marked = np.ones(len(sets), dtype=bool), np.zeros(len(count), dtype=bool)
+    for root in range(len(sets)):
+        queue = [root] if waiting[root] else []
+        waiting[root] = False
+        while queue:
+            here = queue.pop()
+            own = shingle[begin[here] : begin[here] + size[here]]
+            near = [smaller.waiting(own[: first_of_larger[here]], waiting), larger.waiting(own[: first_of_smaller[here]], waiting)]
+            near = np.unique(np.concatenate(near))
+            if not len(near):
+                continue
+            marked[own] = True
+            shared = marked[shingle[ranges(begin[near], size[near])]]
+            shared = np.add.reduceat(shared, np.cumsum(size[near]) - size[near], dtype=np.int64)
+            marked[own] = False
+            reached = near[100 * shared >= similarity * (size[here] + size[near] - shared)]
+            waiting[reached] = False
+            queue += reached.tolist()
+            for i in reached.tolist():
+                yield i, root
 
 
 def confirm(docs: DataFrame, seats: DataFrame, words: int, similarity: int) -> DataFrame:
@@ -113,33 +257,8 @@ def confirm(docs: DataFrame, seats: DataFrame, words: int, similarity: int) -> D
     texts = docs.select("doc_id", "text").join(seats, "doc_id")
     placed = texts.repartition("room").sortWithinPartitions("room", "doc_id")
 
-    def linked(ids: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-        size = np.array([len(s) for s in sets])
-        _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
-        ends = np.cumsum(size)
-        marked = np.zeros(int(shingle.max()) + 1, dtype=bool)
-        left, queue = np.arange(len(ids)), []
-        pool, owner = shingle, np.repeat(left, size)
-        while len(left) or queue:
-            if not queue:
-                root, queue = left[0], [left[0]]
-                left = left[1:]
-            here = queue.pop()
-            if not len(left):
-                break
-            if len(pool) > 2 * size[left].sum():
-                waiting = np.zeros(len(ids), dtype=bool)
-                waiting[left] = True
-                pool, owner = pool[waiting[owner]], owner[waiting[owner]]
-            own = shingle[ends[here] - size[here] : ends[here]]
-            marked[own] = True
-            shared = np.bincount(owner[marked[pool]], minlength=len(ids))[left]
-            marked[own] = False
-            reached = 100 * shared >= similarity * (size[here] + size[left] - shared)
-            for i in left[reached]:
-                yield ids[i], ids[root]
-            queue += left[reached].tolist()
-            left = left[~reached]
+    def linked(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+        return [(ids[a], ids[b]) for a, b in spanning_links(sets, similarity)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingHash()
@@ -156,7 +275,7 @@ def confirm(docs: DataFrame, seats: DataFrame, words: int, similarity: int) -> D
                 sets.append(s)
             yield links_batch(found)
         if ids:
-            yield links_batch(list(linked(ids, sets)))
+            yield links_batch(linked(ids, sets))
 
     return placed.mapInArrow(run, "a long, b long")
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from clusterlens.llm.components import components
-from clusterlens.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from clusterlens.llm.near_duplicates import drop_near_duplicates, family_links, group_near_duplicates, sign, spanning_links
 from tests.llm.corpus import documents, edited, sentences
 
 
@@ -78,3 +79,46 @@ def test_components_of_a_long_chain_and_a_star(spark):
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     expected = dict.fromkeys(range(10, 201), 10) | dict.fromkeys(range(500, 700), 500)
     assert {k: v for k, v in found.items() if k != 900} == expected
+
+
+@pytest.mark.parametrize("similarity", [50, 80, 85, 100])
+def test_links_within_a_family_span_the_components_of_all_pairs(similarity):
+    """Sets of many sizes around one template, a third of them edited copies of others."""
+    rng = np.random.default_rng(similarity)
+    sets = [np.array([7], np.uint64), np.array([7], np.uint64)]
+    for _ in range(250):
+        base = sets[rng.integers(len(sets))] if rng.random() < 0.4 else np.arange(rng.integers(1, 90))
+        new = rng.integers(1000, 2**40, max(1, int(len(base) * rng.choice((0.01, 0.05, 0.2)))))
+        sets.append(np.unique(np.concatenate([base[rng.random(len(base)) < 0.97], new]).astype(np.uint64)))
+    texts = [" ".join(map(str, s.tolist())) for s in sets]
+    expected = {i: root for i, (_, root) in by_all_pairs(texts, 1, similarity).items()}
+    found = list(range(len(sets)))
+    for i, root in spanning_links(sets, similarity):
+        found[i] = root
+    assert dict(enumerate(found)) == expected
+
+
+def test_pages_of_one_template_find_their_copies(spark):
+    """Thousands of pages share half of their words; each copy lies among many that are nearly as close."""
+    rng = random.Random(3)
+    template = sentences(rng, 60, 10**6)
+    pages = [f"{template} {sentences(rng, 40, 10**6)}" for _ in range(6000)]
+    copies = [edited(rng, p, 0.01) for p in pages[:100]]
+    found = group_near_duplicates(documents(spark, pages + copies), 3, 85).where("component_id != doc_id").collect()
+    expected = {6000 + i for i, c in enumerate(copies) if 100 * len(shingles(c, 3) & shingles(pages[i], 3)) >= 85 * len(shingles(c, 3) | shingles(pages[i], 3))}
+    assert {r.doc_id: r.component_id for r in found} == {i: i - 6000 for i in expected}
+
+
+def test_neighbours_meet_across_partitions(spark):
+    """With more partitions than documents every neighbour lies in another one."""
+    docs = documents(spark, [text for i in range(12) for text in [sentences(random.Random(i), 30)] * 2])
+    signed = sign(docs, 3).drop("same")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "100")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        found = {r.node: r.component for r in components(family_links(signed, 85)).collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert found == {i: i - i % 2 for i in range(24)}
