@@ -198,7 +198,8 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
     A space takes the place of every removed stretch. Documents without a
     passage stay as they are, null and empty ones too.
     """
-    found = find_passages(docs, benchmark, window)
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own")
+    found = find_passages(docs.select("text", own), benchmark, window)
     before = F.transform(
         F.arrays_zip(
             F.concat(F.array(F.lit(0).cast("long")), F.col("spans.end")).alias("a"),
@@ -208,4 +209,4 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
     )
     left = F.when(F.size("spans") > 0, F.array_join(before, " ")).otherwise(F.col("text"))
     out = found.withColumn("text", left).where((F.size("spans") == 0) | (F.trim("text") != ""))
-    return out.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return out.select(*[(F.col("text") if c.lower() == "text" else F.col("own")[c]).alias(c) for c in docs.columns])

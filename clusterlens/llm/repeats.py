@@ -29,6 +29,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clusterlens.llm.suffixes import SuffixSorter
 from clusterlens.llm.text import BASE, Chunk, RollingHash, chunks, mix
@@ -236,6 +237,9 @@ def fetch_task(length: int, parts: int):
                     text.append(texts[i][r["start"] : r["start"] + r["size"]])
                 found.append(ready[a:b])
             rows, messages = np.concatenate(found), []
+            rows["size"] = [len(t) for t in text]
+            whole = rows["size"] >= length
+            rows, text = rows[whole], [t for t, w in zip(text, whole, strict=True) if w]
             crowded = np.flatnonzero(rows["part"] < 0)
             if len(crowded):
                 more = Chunk([text[i] for i in crowded])
@@ -249,8 +253,8 @@ def fetch_task(length: int, parts: int):
                 own["size"], own["anchor"], own["part"] = length, key >> np.uint64(32), key % np.uint64(parts)
                 first, other = settle([key], own["doc"], own["start"])
                 messages += to_docs(spans_of(own["doc"][other], own["start"][other], own["size"][other]), parts)
+                text = [t for t, c in zip(text, rows["part"] < 0, strict=True) if not c]
                 rows = np.concatenate([rows[rows["part"] >= 0], own[first]])
-                text = [t for t, c in zip(text, found and np.concatenate(found)["part"] < 0, strict=True) if not c]
                 text += [more.data[a : a + length].tobytes() for a in begin[first]]
             for part, at in by_part(rows["part"].astype(np.int64)):
                 body = [np.int64(len(at)).tobytes(), rows[at].tobytes(), *(text[i] for i in at)]
@@ -310,7 +314,9 @@ def remove_repeats(
     at the edges) and ``removed`` (the maximal stretches cut, as first byte and
     size). Null texts count as empty; texts shorter than
     ``length`` stay whole. Repeated rows count as one document, and rows without
-    an id stay whole and are compared with nothing. ``parts`` defaults
+    an id stay whole and are compared with nothing. Rows that share an id but
+    not the text get each other's cuts: give them ids of their own first.
+    ``parts`` defaults
     to the session's shuffle partitions; an anchor with more than ``crowd``
     different pieces is spread over all of them.
 
@@ -331,10 +337,12 @@ def remove_repeats(
     asked = meet(text, matched.where(F.col("kind") == FETCH))
     strings = asked.mapInArrow(fetch_task(length, parts), MESSAGE).repartitionById(parts, F.col("part"))
     removals = matched.where(F.col("kind") == REMOVE).unionByName(strings.mapInArrow(sort_task(length, parts), MESSAGE))
-    kept = [c for c in docs.columns if c.lower() not in ("text", "kept", "removed", "kind", "part", "body")]
-    ready = meet(docs.select(*[F.col(f"`{c}`") for c in kept], "text"), removals)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*[f"`{c}`" for c in kept]).schema)
-    return ready.mapInArrow(cut_out_task(kept, whole_characters), f"{schema}, kept binary, removed array<struct<start: long, size: long>>")
+    kept = [c for c in docs.columns if c.lower() not in ("text", "kept", "removed")]
+    rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_row_"))
+    schema = StructType([rows.schema["_row_"], *StructType.fromDDL("kept binary, removed array<struct<start: long, size: long>>")])
+    schema["_row_"].nullable = True
+    cut = meet(rows, removals).mapInArrow(cut_out_task(whole_characters), schema)
+    return cut.select(*[F.col("_row_")[c].alias(c) for c in kept], "kept", "removed")
 
 
 def narrow(text: bytes, start: int, end: int) -> tuple[int, int]:
@@ -346,7 +354,7 @@ def narrow(text: bytes, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def cut_out_task(kept: list[str], whole_characters: bool):
+def cut_out_task(whole_characters: bool):
     """Step 5: take the listed stretches out of the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -365,15 +373,14 @@ def cut_out_task(kept: list[str], whole_characters: bool):
             for doc, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
                 a, b = (0, 0) if doc is None else np.searchsorted(spans["doc"], [doc, doc + 1])
                 own = [(s, s + n) for s, n in zip(spans["start"][a:b].tolist(), spans["size"][a:b].tolist(), strict=True)]
+                own = [(s, min(e, len(text))) for s, e in own if s < len(text)]
                 if whole_characters:
                     own = [(s, e) for s, e in (narrow(text, *x) for x in own) if e > s]
                 edges = [0, *(x for pair in own for x in pair), len(text)]
                 left.append(b"".join(text[x:y] for x, y in zip(edges[::2], edges[1::2], strict=True)))
                 removed.append([{"start": s, "size": e - s} for s, e in own])
             cut = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("size", pa.int64())])))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(left, pa.binary()), cut], [*kept, "kept", "removed"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("_row_"), pa.array(left, pa.binary()), cut], ["_row_", "kept", "removed"])
 
     return run
 
@@ -384,7 +391,9 @@ def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Documents of which nothing but white space is left are dropped; those
     without a repeat stay as they are, null and empty ones too.
     """
-    found = remove_repeats(docs.withColumn("_text_", F.col("text")), length, whole_characters=True)
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own")
+    found = remove_repeats(docs.select("doc_id", "text", own), length, whole_characters=True)
     cut = F.size("removed") > 0
-    left = found.withColumn("text", F.when(cut, F.col("kept").cast("string")).otherwise(F.col("_text_")))
-    return left.where(~cut | F.col("text").rlike(r"\S")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    left = found.withColumn("left", F.when(cut, F.col("kept").cast("string")).otherwise(F.col("own.text")))
+    stay = left.where(~cut | F.col("left").rlike(r"\S"))
+    return stay.select(*[(F.col("left") if c.lower() == "text" else F.col("own")[c]).alias(c) for c in docs.columns])

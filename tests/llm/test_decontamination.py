@@ -61,3 +61,15 @@ def test_passages_are_cut_and_clean_documents_stay(spark):
     assert found == {0: "Before,  ; after é.", 2: "one two three", 3: None, 4: ""}
     assert remove_passages(docs, benchmark.limit(0)).count() == 5
     assert remove_passages(docs.limit(0), benchmark).count() == 0
+
+
+def test_columns_of_the_same_name_repeated_rows_and_long_texts(spark):
+    phrase = "one two three four five six seven eight nine ten"
+    benchmark = spark.createDataFrame([(1, phrase)], "item_id long, text string")
+    docs = documents(spark, [f"a {phrase} b", "word " * 300_000 + phrase]).selectExpr("*", "'mine' items", "doc_id own", "7 `n_words`", "1.5D `a.b`")
+    kept = remove_passages(docs.unionByName(docs), benchmark)
+    assert kept.columns == docs.columns
+    found = kept.collect()
+    assert sorted(r.doc_id for r in found) == [0, 0, 1, 1]
+    assert all((r["items"], r.own, r.n_words, r["a.b"]) == ("mine", r.doc_id, 7, 1.5) for r in found)
+    assert all("seven" not in r.text for r in found)

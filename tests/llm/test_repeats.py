@@ -61,6 +61,27 @@ def test_repeated_rows_and_rows_without_id_stay_whole(spark):
     assert remove_repeats(docs.limit(0)).collect() == []
 
 
+def test_columns_of_the_same_name_keep_their_values(spark):
+    same = sentences(random.Random(1), 60)
+    docs = documents(spark, [same, f"{same} more", None]).selectExpr("*", "'k' kind", "doc_id part", "'b' body", "1 kept", "2 removed", "3 own", "4 `a.b`")
+    kept = drop_repeats(docs)
+    assert kept.columns == docs.columns
+    found = {r.doc_id: tuple(r)[1:2] + tuple(r)[5:] for r in kept.collect()}
+    assert found == {i: (t, "k", i, "b", 1, 2, 3, 4) for i, t in ((0, same), (1, " more"), (2, None))}
+    assert {"kind", "part", "body"} <= {*remove_repeats(docs).columns}
+
+
+@pytest.mark.parametrize("crowd", [20_000, 1])
+def test_one_id_with_two_texts_does_not_stop_the_others(spark, crowd):
+    rng = random.Random(2)
+    same = sentences(rng, 80)
+    docs = documents(spark, [f"{sentences(rng, 9)} {same} {sentences(rng, 9)}" for _ in range(6)])
+    odd = docs.unionByName(docs.limit(1).selectExpr("5L doc_id", "'short' text", "lang", "source", "n_chars"))
+    found = remove_repeats(odd, 100, 3, crowd).collect()
+    assert len(found) == 7
+    assert all(len(r.removed) == 1 for r in found if 0 < r.doc_id < 5)
+
+
 @pytest.mark.parametrize("budget", [1 << 24, 50])
 def test_suffixes_are_sorted_with_their_common_prefixes(budget):
     """A tiny budget sends the queues to disk."""
