@@ -56,3 +56,9 @@ def test_pair_means_join_one_row_per_key(spark, folder):
     plan = A.usage_by_priority(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join Inner")
     assert plan.count("Aggregate", join_at) >= 2
+
+
+def test_machine_slots_are_not_joined_with_each_other(spark, folder):
+    # Only the thresholds, one row per machine, are joined to the slots.
+    plan = A.machine_peak_eviction_correlation(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
