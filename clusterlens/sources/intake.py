@@ -71,7 +71,8 @@ def import_trace(spark: SparkSession, paths: dict[str, str], out: str) -> DataFr
         found = seen.get
         damaged = found[WRONG_WIDTH] + found[BAD_NUMBER]
         if damaged:
-            aside = records.where("reason is not null").select(F.lit(table).alias("table_name"), "record", "reason")
+            # The counts keep the filter from being merged into the parsing, which would then run twice.
+            aside = counted.where("reason is not null").select(F.lit(table).alias("table_name"), "record", "reason")
             aside.write.mode("append").parquet(f"{out}/{QUARANTINE}")
         counts.append((table, found["all"], found["all"] - damaged, found[WRONG_WIDTH], found[BAD_NUMBER]))
     # An empty part makes the quarantine readable where nothing was damaged.
