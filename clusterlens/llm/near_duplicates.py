@@ -27,7 +27,7 @@ from math import log, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clusterlens.llm.components import components
@@ -183,10 +183,21 @@ def family_links(signed: DataFrame, similarity: int) -> DataFrame:
         dense = met.where("depth is not null").groupBy("doc_id").agg(missed.alias("missed")).where(F.col("missed") > log(MISSED))
         signed = signed.join(dense.select("doc_id"), "doc_id", "left_semi").checkpoint()
         if signed.isEmpty():
-            return reduce(DataFrame.unionByName, found).distinct()
+            return thinned(thinned(reduce(DataFrame.unionByName, found)))
         orders *= 2
 
 
+def thinned(links: DataFrame) -> DataFrame:
+    """Fewer links with the same components: a document and its smaller neighbours hang on the smallest of these.
+
+    A document of a large family has another neighbour in almost every sorted
+    order. Thinned twice, those links come down to about one per document.
+    """
+    ends = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    hung = ends.withColumn("least", F.min("b").over(Window.partitionBy("a")))
+    return hung.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a != b").distinct()
+
+
 def ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The places ``start``, ``start + 1``, ... of every range, one range after another."""
     return np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)

@@ -109,6 +109,17 @@ def test_pages_of_one_template_find_their_copies(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - 6000 for i in expected}
 
 
+def test_links_of_a_large_family_grow_with_its_members(spark):
+    """Near copies of one text have new neighbours in every sorted order; about one link for each is left."""
+    rng = random.Random(5)
+    base = sentences(rng, 100)
+    signed = sign(documents(spark, [edited(rng, base, 0.02) for _ in range(1500)]), 3).drop("same")
+    links = family_links(signed, 85).checkpoint()
+    members = {r.node for r in components(links).collect()}
+    assert len(members) > 1000
+    assert links.count() < 1.5 * len(members)
+
+
 def test_neighbours_meet_across_partitions(spark):
     """With more partitions than documents every neighbour lies in another one."""
     docs = documents(spark, [text for i in range(12) for text in [sentences(random.Random(i), 30)] * 2])
