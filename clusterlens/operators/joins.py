@@ -191,6 +191,29 @@ def interval_join(
     return p.join(w, [*key, "_b"], "inner").where(inside).select(*cols)
 
 
+# Bits of the filter in ``with_likely_keys``: 4 MB, whatever the tables' size.
+FILTER_BITS = 2**25
+
+
+def with_likely_keys(large: DataFrame, small: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of ``large`` whose ``key`` probably occurs in ``small``; none whose key does is lost.
+
+    Put before a join on ``key``, it spares the shuffle of rows without a
+    partner. The keys of ``small`` are hashed into a bitmap of fixed size,
+    which is broadcast, so a few others pass too. Keys are integers or text.
+    """
+    # As text, a key has one hash whether its column is an INT or a BIGINT.
+    place = F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in key]), F.lit(FILTER_BITS))
+    bits = small.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits")
+    )
+    placed = large.withColumn("_place", place).withColumn("_bucket", F.bitmap_bucket_number("_place"))
+    at = F.bitmap_bit_position("_place")
+    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(at, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = placed.join(F.broadcast(bits), "_bucket").where(F.getbit(byte, (at % 8).cast("int")) == 1)
+    return found.select(*large.columns)
+
+
 def join_event_interval(
     events: DataFrame,
     usage: DataFrame,
@@ -207,6 +230,7 @@ def join_event_interval(
     """
     ev = events.select("job_id", "task_index", "timestamp")
     us = usage.select("job_id", "task_index", "start_time", "end_time", *PEAK_COLUMNS)
+    us = with_likely_keys(us, ev, ["job_id", "task_index"])
     return interval_join(ev, us, ["job_id", "task_index"], as_text=time_as_text)
 
 

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from clusterlens.operators.joins import interval_join, join_job_tasks
+from clusterlens.operators.joins import interval_join, join_job_tasks, with_likely_keys
 from clusterlens.operators.sequences import machine_outages, sequenced, total_gap_per_key
 
 HOUR = 3_600_000_000
@@ -119,3 +119,15 @@ def test_hot_job_is_joined_in_parts(spark):
 def test_outages_can_be_compared_with_other_tables(spark):
     outages = machine_outages(spark.createDataFrame(_machine_events(), MACHINE_SCHEMA))
     assert outages.exceptAll(outages).isEmpty()
+
+
+def test_rows_without_a_partner_are_left_out_before_a_join(spark):
+    large = spark.range(20_000).selectExpr("id % 5000 as job_id", "cast(id % 2 as int) as task_index", "id as v")
+    odd = large.unionByName(spark.sql("select cast(null as bigint) job_id, 0 task_index, 1L v"))
+    small = spark.range(0, 5000, 50).selectExpr("cast(id as int) as job_id", "0L as task_index")
+    key = ["job_id", "task_index"]
+    kept = with_likely_keys(odd, small.unionByName(small), key)
+    assert kept.columns == odd.columns
+    assert sorted(kept.join(small, key).select("v").collect()) == sorted(odd.join(small, key).select("v").collect())
+    assert 400 <= kept.count() < 450
+    assert with_likely_keys(odd, small.limit(0), key).count() == 0
