@@ -228,15 +228,8 @@ USAGE_BY_PRIORITY_SCHEMA = StructType(
 )
 
 
-def usage_by_priority_state_stream(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
-    """Per-task sufficient statistics of both streams, kept by one streaming aggregation.
-
-    A stream-stream join would have to keep every row of both sides
-    forever, since a pair may complete at any distance in time. The mean
-    over pairs only needs, per task, the event count per priority and the
-    usage sums and counts, so both streams are unioned and aggregated per
-    (task, side, priority); the state holds one row per task and side.
-    """
+def usage_by_priority_rows(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
+    """The rows of both streams that belong to a task, in one stream."""
     values = USAGE_BY_PRIORITY_COLUMNS
     events = task_events.select(
         "job_id", "task_index", F.lit(True).alias("is_event"), "priority",
@@ -246,11 +239,27 @@ def usage_by_priority_state_stream(task_events: DataFrame, task_usage: DataFrame
         "job_id", "task_index", F.lit(False).alias("is_event"), F.lit(None).cast(_TE["priority"].dataType).alias("priority"),
         *values,
     )
-    both = events.unionByName(usage).where(F.col("job_id").isNotNull() & F.col("task_index").isNotNull())
+    return events.unionByName(usage).where(F.col("job_id").isNotNull() & F.col("task_index").isNotNull())
+
+
+def _added_up(log: DataFrame) -> DataFrame:
+    """The statistics of each task from those of its batches."""
+    totals = [f.name for f in PAIR_STATE_SCHEMA.fields if f.name not in PAIR_KEY]
+    return log.groupBy(*PAIR_KEY).agg(*[F.sum(c).alias(c) for c in totals])
+
+
+def _pair_sink(table: str, every: int):
+    """Write each micro-batch's statistics per task to its own folder; add them up every ``every`` batches."""
     aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in values:
+    for c in USAGE_BY_PRIORITY_COLUMNS:
         aggs += [F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"n_{c}")]
-    return both.groupBy("job_id", "task_index", "is_event", "priority").agg(*aggs)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy(*PAIR_KEY).agg(*aggs), table, batch_id)
+        if (int(batch_id) + 1) % every == 0:
+            write_base(_added_up(read_log(batch.sparkSession, table, base_below=int(batch_id))), table, batch_id)
+
+    return sink
 
 
 def start_usage_by_priority(
@@ -261,16 +270,24 @@ def start_usage_by_priority(
     available_now: bool = True,
     compact_every: int = COMPACT_EVERY,
 ):
-    """Keep the per-task statistics table at ``out/state`` current; see ``read_usage_by_priority``."""
+    """Keep statistics per task at ``out/totals`` current; see ``read_usage_by_priority``.
+
+    A stream-stream join would have to keep every row of both sides
+    forever, since a pair may complete at any distance in time. The mean
+    over pairs only needs, per task, the event count per priority and the
+    usage sums and counts. These add up over batches, so each batch writes
+    those of its own rows, and the stream itself keeps no state.
+    """
     return _run(
-        usage_by_priority_state_stream(task_events, task_usage), "usage_by_priority", "update", checkpoint,
-        _upsert_sink(f"{out.rstrip('/')}/state", PAIR_KEY, PAIR_STATE_SCHEMA, compact_every), available_now,
+        usage_by_priority_rows(task_events, task_usage), "usage_by_priority", "append", checkpoint,
+        _pair_sink(f"{out.rstrip('/')}/totals", compact_every), available_now,
     )
 
 
 def read_usage_by_priority(spark: SparkSession, out: str) -> DataFrame:
     """Mean usage per priority over all pairs, from the current per-task statistics."""
-    state = read_upserts(spark, f"{out.rstrip('/')}/state", PAIR_KEY, PAIR_STATE_SCHEMA)
+    log = read_log(spark, f"{out.rstrip('/')}/totals")
+    state = spark.createDataFrame([], PAIR_STATE_SCHEMA) if log is None else _added_up(log)
     events = state.where(F.col("is_event")).select("job_id", "task_index", "priority", F.col("rows").alias("_w"))
     usage = state.where(~F.col("is_event")).drop("is_event", "priority", "rows")
     joined = events.join(usage, ["job_id", "task_index"], "inner")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 
@@ -168,6 +169,17 @@ def test_usage_pairs_complete_in_either_order(spark):
     assert got == sorted([(4, 0.25, None, 0.5), (9, 0.5, 0.25, 0.125)], key=repr)
 
 
+def test_usage_statistics_add_up_over_bases_without_stream_state(spark):
+    events, usage = Landing(spark, "task_events"), Landing(spark, "task_usage")
+    out, ckpt = f"{events.root}/out", f"{events.root}/ckpt"
+    for i in range(3):
+        events.land([_te(i, 1, 0, 1, 0, i % 2)])
+        usage.land([(0, 300, 1, 0, 1, 0.25 * i, None, 0.5, *[None] * 12)])
+        S.start_usage_by_priority(events.stream(), usage.stream(), out, ckpt, compact_every=2).awaitTermination()
+    assert _sorted(S.read_usage_by_priority(spark, out)) == _sorted(plans.usage_by_priority(events.all(), usage.all()))
+    assert not os.path.exists(f"{ckpt}/state")
+
+
 def test_compacted_state_reads_only_the_newest_base_and_later_batches(spark):
     feed = Landing(spark, "task_events")
     out, ckpt = f"{feed.root}/out", f"{feed.root}/ckpt"
